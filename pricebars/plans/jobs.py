@@ -1,29 +1,38 @@
 """Named jobs over a folder of stored tables.
 
 Every job takes ``(spark, base)`` where ``base`` is the folder holding the
-input tables, and returns the job's result as a DataFrame.  Jobs that write
-tables (loads, histories, streams) write under the warehouse folder of the
-session (see ``pricebars.storage.warehouse``).
+input tables (``<base>/<table>.parquet``) and returns the job's result as a
+DataFrame.  Jobs that replace tables (loads, model tables, histories) write
+them as versions under the session's warehouse (``pricebars.storage``), in a
+namespace per input family, and return what they committed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.functions import prices
 from pricebars.operators import fact as fact_ops
+from pricebars.operators import forecast, history, ingest, marts, quality, revisions, staging, ticks
 from pricebars.operators import indicators as ind_ops
-from pricebars.operators import marts, staging
-from pricebars.plans import models
+from pricebars.plans import models, pipeline
 from pricebars.sources import bars, tables
 
-STAGED_KEY = ["symbol", "date"]
+UTC = dt.timezone.utc
+RUN_TS = fact_ops.DEFAULT_RUN_TS
+FEED_RUN_DATE = dt.date(2025, 12, 31)
+
+
+def _raw(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_raw_bars(spark, base)
 
 
 def _staged(spark: SparkSession, base: str) -> DataFrame:
-    return staging.stage(tables.read_raw_bars(spark, base))
+    return staging.stage(_raw(spark, base))
 
 
 def _indicators(spark: SparkSession, base: str) -> DataFrame:
@@ -31,7 +40,15 @@ def _indicators(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, base: str) -> DataFrame:
-    return fact_ops.fact_prices(_indicators(spark, base))
+    return fact_ops.fact_prices(_indicators(spark, base), RUN_TS)
+
+
+def _wh(spark: SparkSession, namespace: str) -> pipeline.Warehouse:
+    return pipeline.Warehouse.of(spark, namespace)
+
+
+def _dedup_bars(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.without_repeated_keys(_raw(spark, base))
 
 
 # --- bars from shared tables -------------------------------------------------
@@ -49,14 +66,72 @@ def bars_supplier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_supplier(spark: SparkSession, base: str) -> DataFrame:
-    return models.build(bars_supplier(spark, base)).summary
+    """Whole model run on supplier bars; returns the committed summary."""
+    return pipeline.build_models(_wh(spark, "supplier"), bars_supplier(spark, base), RUN_TS).summary
 
 
 def market_brand(spark: SparkSession, base: str) -> DataFrame:
-    return models.build(bars_brand(spark, base)).market
+    """Whole model run on brand bars; returns the committed market table."""
+    return pipeline.build_models(_wh(spark, "brand"), bars_brand(spark, base), RUN_TS).market.orderBy(
+        F.desc("date")
+    )
+
+
+# --- load of the extract and the raw table -----------------------------------
+
+def load_raw_bars(spark: SparkSession, base: str) -> DataFrame:
+    return pipeline.load_feed(_wh(spark, "feed"), tables.read_feed(spark, base))
+
+
+def ingest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, "feed")
+    pipeline.load_feed(wh, tables.read_feed(spark, base))
+    return wh.table(pipeline.REJECTS).read()
 
 
-# --- staging, windows, signals ----------------------------------------------
+def load_report(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.load_counts(ingest.judged(tables.read_feed(spark, base)))
+
+
+def raw_schema_check(spark: SparkSession, base: str) -> DataFrame:
+    """Checks the table as stored (no schema imposed on read)."""
+    return ingest.raw_schema_check(tables.read_table(spark, base, "daily_bars"))
+
+
+def dup_keys(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.duplicate_keys(_raw(spark, base))
+
+
+def weekday_filter(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.weekdays_only(_raw(spark, base))
+
+
+def lookback_filter(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.lookback(_raw(spark, base), FEED_RUN_DATE, 180)
+
+
+def backfill_raw_bars(spark: SparkSession, base: str) -> DataFrame:
+    """First load of the stored history: refused rows set aside with a reason."""
+    wh = _wh(spark, "backfill")
+    split = ingest.backfill_split(tables.read_table(spark, base, "daily_bars"))
+    wh.table("stock_price_refused").replace(
+        schema.conform(split.filter(F.col("reason").isNotNull()), ingest.REFUSED)
+    )
+    return pipeline.replace_raw(wh, split.filter(F.col("reason").isNull()))
+
+
+def upsert_bar_revisions(spark: SparkSession, base: str) -> DataFrame:
+    merged = revisions.upsert(_raw(spark, base), tables.read_revisions(spark, base))
+    return pipeline.replace_raw(_wh(spark, "revisions"), merged)
+
+
+def indicators_after_revisions(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, "revisions")
+    raw = pipeline.replace_raw(wh, revisions.upsert(_raw(spark, base), tables.read_revisions(spark, base)))
+    return wh.table(pipeline.INDICATORS).replace_and_read(ind_ops.with_indicators(staging.stage(raw)))
+
+
+# --- model layers ------------------------------------------------------------
 
 def stg_prices(spark: SparkSession, base: str) -> DataFrame:
     return _staged(spark, base)
@@ -107,11 +182,11 @@ def surrogate_key(spark: SparkSession, base: str) -> DataFrame:
 
 
 def indicators(spark: SparkSession, base: str) -> DataFrame:
-    return _indicators(spark, base)
+    return _wh(spark, "main").table(pipeline.INDICATORS).replace_and_read(_indicators(spark, base))
 
 
 def fct_prices(spark: SparkSession, base: str) -> DataFrame:
-    return _fact(spark, base)
+    return _wh(spark, "main").table(pipeline.FACT).replace_and_read(_fact(spark, base))
 
 
 def fct_valid(spark: SparkSession, base: str) -> DataFrame:
@@ -123,8 +198,189 @@ def latest_values(spark: SparkSession, base: str) -> DataFrame:
 
 
 def agg_stock_summary(spark: SparkSession, base: str) -> DataFrame:
-    return marts.stock_summary(_fact(spark, base))
+    return _wh(spark, "main").table(pipeline.SUMMARY).replace_and_read(marts.stock_summary(_fact(spark, base), RUN_TS))
 
 
 def agg_daily_market(spark: SparkSession, base: str) -> DataFrame:
-    return marts.daily_market(_fact(spark, base))
+    out = _wh(spark, "main").table(pipeline.MARKET).replace_and_read(marts.daily_market(_fact(spark, base), RUN_TS))
+    return out.orderBy(F.desc("date"))
+
+
+def build_models(spark: SparkSession, base: str) -> DataFrame:
+    """Model run over the stored bars; returns the committed market table."""
+    m = pipeline.build_models(_wh(spark, "main"), _raw(spark, base), RUN_TS)
+    return m.market.orderBy(F.desc("date"))
+
+
+# --- data checks ---------------------------------------------------------------
+
+def _layers(spark: SparkSession, base: str, namespace: str = "checks") -> dict[str, DataFrame]:
+    """Layers over all stored bars, written once so every check reads tables."""
+    return pipeline.build_models(_wh(spark, namespace), _raw(spark, base), RUN_TS).layers()
+
+
+def dq_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.run_checks(_layers(spark, base))
+
+
+def _report_of(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    return quality.run_checks(_layers(spark, base), quality.checks_of(kind))
+
+
+def dq_not_null(spark: SparkSession, base: str) -> DataFrame:
+    return _report_of(spark, base, quality.NOT_NULL)
+
+
+def dq_unique_keys(spark: SparkSession, base: str) -> DataFrame:
+    return _report_of(spark, base, quality.UNIQUE)
+
+
+def dq_accepted_values(spark: SparkSession, base: str) -> DataFrame:
+    return _report_of(spark, base, quality.ACCEPTED)
+
+
+def dq_expressions(spark: SparkSession, base: str) -> DataFrame:
+    return _report_of(spark, base, quality.EXPRESSION)
+
+
+def dq_high_low(spark: SparkSession, base: str) -> DataFrame:
+    return quality.failing_rows(_staged(spark, base), quality.high_below_low(), ["symbol", "date", "high", "low"])
+
+
+def dq_close_range(spark: SparkSession, base: str) -> DataFrame:
+    return quality.failing_rows(
+        _staged(spark, base), quality.close_outside_range(), ["symbol", "date", "high", "low", "close"]
+    )
+
+
+def dq_rsi_range(spark: SparkSession, base: str) -> DataFrame:
+    return quality.failing_rows(_fact(spark, base), quality.rsi_out_of_range(), ["symbol", "date", "rsi_14"])
+
+
+def layer_schema_check(spark: SparkSession, base: str) -> DataFrame:
+    """Declared against stored columns of every layer written by a model run."""
+    return quality.layer_schema_report(spark, _layers(spark, base, "schema_check"))
+
+
+def snapshot_gate(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, "gate")
+    m = pipeline.build_models(wh, _raw(spark, base), RUN_TS)
+    return pipeline.gate_and_snapshot(wh, m, RUN_TS)
+
+
+def test_gate_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Model run on the contract-conform raw table, every check, then the gate.
+
+    The raw table is the backfill of the stored bars (rows breaking the raw
+    contract set aside).  Returns the check report with the gate's decision
+    on every row; both histories advance only when no check fails.
+    """
+    wh = _wh(spark, "gated")
+    split = ingest.backfill_split(tables.read_table(spark, base, "daily_bars"))
+    raw = pipeline.replace_raw(wh, split.filter(F.col("reason").isNull()))
+    m = pipeline.build_models(wh, raw, RUN_TS)
+    report = quality.run_checks(m.layers())
+    gate = pipeline.gate_and_snapshot(wh, m, RUN_TS)
+    return report.crossJoin(gate.select("snapshot_taken"))
+
+
+def daily_refresh_run(spark: SparkSession, base: str) -> DataFrame:
+    """Scheduled run on the extract of 2025-12-31: load, models, checks, snapshots."""
+    run_ts = dt.datetime(2026, 1, 1, tzinfo=UTC)
+    return pipeline.daily_refresh(_wh(spark, "daily"), tables.read_feed(spark, base), run_ts)
+
+
+# --- change histories ------------------------------------------------------------
+
+SNAP1_TS = dt.datetime(2025, 7, 1, tzinfo=UTC)
+SNAP2_TS = dt.datetime(2026, 1, 1, tzinfo=UTC)
+DAILY2_TS = dt.datetime(2026, 1, 10, tzinfo=UTC)
+AS_OF = dt.datetime(2025, 12, 1, tzinfo=UTC)
+REPLAY0_TS = dt.datetime(2026, 1, 2, tzinfo=UTC)
+
+
+def _summary_source(raw: DataFrame, run_ts) -> DataFrame:
+    fct = fact_ops.fact_prices(ind_ops.with_indicators(staging.stage(raw)), run_ts)
+    return history.summary_source(marts.stock_summary(fct, run_ts))
+
+
+def _daily_source(raw: DataFrame, run_ts) -> DataFrame:
+    fct = fact_ops.fact_prices(ind_ops.with_indicators(staging.stage(raw)), run_ts)
+    return history.daily_source(fact_ops.valid_only(fct))
+
+
+def _snap_summary_history(spark: SparkSession, base: str, wh: pipeline.Warehouse) -> DataFrame:
+    clean = _dedup_bars(spark, base)
+    pipeline.reset_history(wh, pipeline.SNAP_SUMMARY, history.SUMMARY)
+    first = clean.filter(F.col("date") <= F.lit(dt.date(2025, 6, 30)))
+    pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(first, SNAP1_TS), history.SUMMARY, SNAP1_TS)
+    return pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(clean, SNAP2_TS), history.SUMMARY, SNAP2_TS)
+
+
+def snap_summary(spark: SparkSession, base: str) -> DataFrame:
+    return _snap_summary_history(spark, base, _wh(spark, "snap_summary"))
+
+
+def summary_as_of(spark: SparkSession, base: str) -> DataFrame:
+    hist = _snap_summary_history(spark, base, _wh(spark, "summary_as_of"))
+    return history.as_of(hist, AS_OF).select(
+        "symbol", "trading_days", "latest_close", "latest_rsi", "latest_rsi_signal",
+        "period_low", "period_high", "avg_close", "valid_from",
+    )
+
+
+def snap_daily(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, "snap_daily")
+    clean = _dedup_bars(spark, base)
+    pipeline.reset_history(wh, pipeline.SNAP_DAILY, history.DAILY)
+    pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(clean, SNAP2_TS), history.DAILY, SNAP2_TS)
+    revised = revisions.upsert(clean, tables.read_revisions(spark, base))
+    return pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(revised, DAILY2_TS), history.DAILY, DAILY2_TS)
+
+
+def history_replay(spark: SparkSession, base: str) -> DataFrame:
+    """Run 0, then one summary snapshot per revision publication day."""
+    wh = _wh(spark, "history_replay")
+    clean = _dedup_bars(spark, base)
+    revs = tables.read_revisions(spark, base)
+    return pipeline.replay_revision_days(wh, clean, revs, REPLAY0_TS, _summary_source, fresh=True)
+
+
+# --- trades ---------------------------------------------------------------------
+
+def trades_clean(spark: SparkSession, base: str) -> DataFrame:
+    wh = _wh(spark, "ticks")
+    trades = ticks.distinct_trades(tables.read_ticks(spark, base))
+    wh.table("trades_quarantine").replace(ticks.without_price(trades))
+    return wh.table("trades").replace_and_read(ticks.with_price(trades))
+
+
+def bars_from_ticks(spark: SparkSession, base: str) -> DataFrame:
+    return ticks.daily_bars(tables.read_ticks(spark, base))
+
+
+def _tick_raw(spark: SparkSession, base: str) -> DataFrame:
+    return schema.conform(bars_from_ticks(spark, base), schema.RAW_BARS)
+
+
+def indicators_from_ticks(spark: SparkSession, base: str) -> DataFrame:
+    return ind_ops.with_indicators(staging.stage(_tick_raw(spark, base)))
+
+
+def market_from_ticks(spark: SparkSession, base: str) -> DataFrame:
+    fct = fact_ops.fact_prices(indicators_from_ticks(spark, base), RUN_TS)
+    return marts.daily_market(fct, RUN_TS)
+
+
+def summary_from_ticks(spark: SparkSession, base: str) -> DataFrame:
+    fct = fact_ops.fact_prices(indicators_from_ticks(spark, base), RUN_TS)
+    return marts.stock_summary(fct, RUN_TS)
+
+
+def approx_daily_symbol_count(spark: SparkSession, base: str) -> DataFrame:
+    return ticks.approx_symbols_per_day(tables.read_ticks(spark, base))
+
+
+def price_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Trend forecast of the next closes per symbol from the stored bars."""
+    return forecast.trend_forecast(staging.stage(_raw(spark, base)))
