@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from pricebars.schema import DEC2, PRICE
 
-HUNDRED = F.lit(100).cast("decimal(3,0)")
+
+
+def _hundred() -> Column:
+    """The literal 100 as a narrow decimal, so ratios stay exact."""
+    return F.lit(100).cast("decimal(3,0)")
 
 # Accepted values of the categorical columns.
 DIRECTIONS = ("UP", "DOWN", "FLAT")
@@ -50,7 +54,7 @@ def price_direction(close: Column, open_: Column) -> Column:
 def pct_change(change: Column, prev_close: Column) -> Column:
     """Percent change against the previous close, NULL unless it is > 0."""
     return F.when(
-        prev_close > 0, F.round(change * HUNDRED / prev_close, 2)
+        prev_close > 0, F.round(change * _hundred() / prev_close, 2)
     ).cast(DEC2)
 
 
@@ -79,7 +83,7 @@ def rsi(gain_sum: Column, loss_sum: Column) -> Column:
     total = (gain_sum + loss_sum).cast("decimal(18,4)")
     return (
         F.when(loss_sum == 0, F.lit(100))
-        .otherwise(F.round(g * HUNDRED / total, 2))
+        .otherwise(F.round(g * _hundred() / total, 2))
         .cast(DEC2)
     )
 
@@ -114,7 +118,7 @@ def price_position(close: Column, high_n: Column, low_n: Column) -> Column:
     """Close within the trailing high-low range in percent, not clamped."""
     return (
         F.when(high_n == low_n, F.lit(50))
-        .otherwise(F.round((close - low_n) * HUNDRED / (high_n - low_n), 2))
+        .otherwise(F.round((close - low_n) * _hundred() / (high_n - low_n), 2))
         .cast(DEC2)
     )
 
@@ -128,3 +132,11 @@ def surrogate_key(symbol: Column, date: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+# Reference SQL (DuckDB dialect) for the surrogate key of each staged bar.
+SURROGATE_KEY_SQL = """
+SELECT symbol, date, md5(symbol || '-' || strftime(date, '%Y-%m-%d')) AS stock_price_key
+FROM daily_bars
+WHERE symbol IS NOT NULL AND date IS NOT NULL AND close > 0
+"""

@@ -27,7 +27,7 @@ FORECAST = [
 def trend_forecast(staged: DataFrame, window: int = 30, horizon: int = 5) -> DataFrame:
     """Forecast rows (symbol, horizon 1..n) from a linear trend of close."""
     c = F.col
-    latest_first = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("close"))
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("y"))
     recent = (
         staged.select("symbol", "date", c("close").cast("double").alias("y"))
         .withColumn("back", F.row_number().over(latest_first))

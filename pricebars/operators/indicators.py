@@ -87,3 +87,24 @@ def row_numbers(staged: DataFrame) -> DataFrame:
     return staged.select(
         "symbol", "date", rn.cast("bigint").alias("row_num"), (rn >= 14).alias("indicators_valid")
     )
+
+
+# Reference SQL (DuckDB dialect) for the bar positions and the trailing 14-bar
+# range, over the staged bars; repeated dates are ordered as in ``ORDER``.
+_STAGED = "(SELECT * FROM daily_bars WHERE symbol IS NOT NULL AND date IS NOT NULL AND close > 0)"
+_SYMBOL_ORDER = (
+    "PARTITION BY symbol ORDER BY date ASC NULLS FIRST, close ASC NULLS FIRST, volume ASC NULLS FIRST, "
+    "open ASC NULLS FIRST, high ASC NULLS FIRST, low ASC NULLS FIRST"
+)
+
+ROW_NUMBERS_SQL = f"""
+SELECT symbol, date, row_num, row_num >= 14 AS indicators_valid
+FROM (SELECT symbol, date, CAST(row_number() OVER ({_SYMBOL_ORDER}) AS BIGINT) AS row_num FROM {_STAGED})
+"""
+
+TRAILING_RANGE_SQL = f"""
+SELECT symbol, date,
+       max(high) OVER ({_SYMBOL_ORDER} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS high_14,
+       min(low) OVER ({_SYMBOL_ORDER} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS low_14
+FROM {_STAGED}
+"""

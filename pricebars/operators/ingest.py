@@ -234,3 +234,27 @@ def lookback(bars: DataFrame, run_date: dt.date | str, days: int = 180, column:
     d = F.col(column)
     return bars.filter((d >= F.date_sub(run, days)) & (d <= F.date_sub(run, 1)))
 
+
+
+# Reference SQL (DuckDB dialect) for the raw-table checks and calendar filters.
+DUPLICATE_KEYS_SQL = """
+SELECT symbol, date, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(DISTINCT {'o': open, 'c': close, 'h': high, 'l': low, 'v': volume}) AS BIGINT)
+         AS distinct_versions
+FROM daily_bars
+WHERE symbol IS NOT NULL AND date IS NOT NULL
+GROUP BY symbol, date
+HAVING count(*) > 1
+"""
+
+WEEKDAY_BARS_SQL = """
+SELECT symbol, date, open, close, high, low, volume
+FROM daily_bars
+WHERE isodow(date) <= 5
+"""
+
+LOOKBACK_BARS_SQL = """
+SELECT symbol, date, open, close, high, low, volume
+FROM daily_bars
+WHERE date BETWEEN DATE '2025-12-31' - INTERVAL 180 DAY AND DATE '2025-12-31' - INTERVAL 1 DAY
+"""

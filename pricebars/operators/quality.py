@@ -213,3 +213,18 @@ def require_layer_schemas(built: dict[str, DataFrame]) -> None:
         bad = [r for r in rows if r[0] == table and not r[4]]
         if bad:
             raise LayerSchemaError(f"layer {table} does not match its declared columns: {bad[:3]}")
+
+
+# Reference SQL (DuckDB dialect) for the two row-level checks on staged bars.
+HIGH_BELOW_LOW_SQL = """
+SELECT symbol, date, high, low
+FROM daily_bars
+WHERE symbol IS NOT NULL AND date IS NOT NULL AND close > 0 AND high < low
+"""
+
+CLOSE_OUTSIDE_RANGE_SQL = """
+SELECT symbol, date, high, low, close
+FROM daily_bars
+WHERE symbol IS NOT NULL AND date IS NOT NULL AND close > 0
+  AND (coalesce(close < low, false) OR coalesce(close > high, false))
+"""

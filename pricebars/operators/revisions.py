@@ -42,3 +42,18 @@ def upsert(bars: DataFrame, revisions: DataFrame) -> DataFrame:
 def revised_before(revisions: DataFrame, moment) -> DataFrame:
     """Revisions published strictly before ``moment``."""
     return revisions.filter(F.col("revised_at") < F.lit(moment))
+
+
+# Reference SQL (DuckDB dialect) for the merge of all revisions.
+UPSERT_SQL = """
+WITH latest AS (
+  SELECT symbol, date, arg_max({'open': open, 'close': close, 'high': high, 'low': low, 'volume': volume},
+                               revised_at) AS r
+  FROM bar_revisions GROUP BY symbol, date
+)
+SELECT b.symbol, b.date, b.open, b.close, b.high, b.low, b.volume
+FROM daily_bars b
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.symbol = b.symbol AND l.date = b.date)
+UNION ALL
+SELECT symbol, date, r.open, r.close, r.high, r.low, r.volume FROM latest
+"""

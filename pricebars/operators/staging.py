@@ -29,3 +29,14 @@ def stage(bars: DataFrame) -> DataFrame:
         prices.daily_change(c("close"), c("open")).cast(schema.DIFF).alias("daily_change"),
         prices.price_direction(c("close"), c("open")).alias("price_direction"),
     )
+
+
+# Reference SQL (DuckDB dialect, input tables as views by name) for the staged bars.
+STAGED_BARS_SQL = """
+SELECT symbol, date, open, high, low, close, volume,
+       CAST(high - low AS DECIMAL(13,4)) AS daily_range,
+       CAST(close - open AS DECIMAL(13,4)) AS daily_change,
+       CASE WHEN close > open THEN 'UP' WHEN close < open THEN 'DOWN' ELSE 'FLAT' END AS price_direction
+FROM daily_bars
+WHERE symbol IS NOT NULL AND date IS NOT NULL AND close > 0
+"""

@@ -72,3 +72,24 @@ def approx_symbols_per_day(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols"),
         F.count(F.lit(1)).alias("trades"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the cleaned trades and their daily bars.
+CLEAN_TRADES_SQL = """
+SELECT trade_id, any_value(symbol) AS symbol, any_value(ts) AS ts, any_value(price) AS price,
+       any_value(qty) AS qty, any_value(venue) AS venue, any_value(received_at) AS received_at
+FROM ticks
+GROUP BY trade_id
+HAVING any_value(price) IS NOT NULL
+"""
+
+TICK_BARS_SQL = """
+WITH trades AS (SELECT DISTINCT trade_id, symbol, ts, price, qty FROM ticks WHERE price IS NOT NULL)
+SELECT symbol, DATE '1970-01-01' + CAST(floor(epoch_us(ts) / 86400000000) AS INTEGER) AS date,
+       CAST(arg_min(price, {'t': ts, 'i': trade_id}) AS DECIMAL(12,4)) AS open,
+       CAST(arg_max(price, {'t': ts, 'i': trade_id}) AS DECIMAL(12,4)) AS close,
+       CAST(max(price) AS DECIMAL(12,4)) AS high, CAST(min(price) AS DECIMAL(12,4)) AS low,
+       CAST(sum(qty) AS BIGINT) AS volume, CAST(count(*) AS BIGINT) AS trade_count
+FROM trades
+GROUP BY 1, 2
+"""

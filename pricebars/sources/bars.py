@@ -84,3 +84,34 @@ def bars_by_brand(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     )
     lines = lineitem.select("l_partkey", *[c for c in LINE_ORDER if c != "l_partkey"], "l_quantity", "l_shipdate")
     return bars_from_lines(lines.join(brands, "l_partkey"), F.col("p_brand"))
+
+
+# Reference SQL (DuckDB dialect) for the three roll-ups of shared tables.
+_LINE_BARS = """
+SELECT {symbol} AS symbol, CAST(l_shipdate AS DATE) AS date,
+       arg_min(price, {{'k': l_orderkey, 'n': l_linenumber, 'p': l_partkey, 's': l_suppkey, 'e': l_extendedprice}})
+         AS open,
+       arg_max(price, {{'k': l_orderkey, 'n': l_linenumber, 'p': l_partkey, 's': l_suppkey, 'e': l_extendedprice}})
+         AS close,
+       max(price) AS high, min(price) AS low,
+       CAST(coalesce(round(sum(CAST(l_quantity AS DECIMAL(24,4))), 0), 0) AS BIGINT) AS volume
+FROM (SELECT *, TRY_CAST(l_extendedprice AS DECIMAL(12,4)) AS price FROM {source})
+WHERE {symbol} IS NOT NULL AND l_shipdate IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SUPPLIER_BARS_SQL = _LINE_BARS.format(symbol="CAST(l_suppkey AS VARCHAR)", source="lineitem")
+
+BRAND_BARS_SQL = _LINE_BARS.format(
+    symbol="p_brand", source="lineitem JOIN part ON p_partkey = l_partkey"
+)
+
+EVENT_TYPE_BARS_SQL = """
+SELECT event_type AS symbol, CAST(ts AS DATE) AS date,
+       arg_min(price, {'t': ts, 'i': event_id, 'v': value}) AS open,
+       arg_max(price, {'t': ts, 'i': event_id, 'v': value}) AS close,
+       max(price) AS high, min(price) AS low, CAST(count(*) AS BIGINT) AS volume
+FROM (SELECT *, CASE WHEN isfinite(value) THEN TRY_CAST(value AS DECIMAL(12,4)) END AS price FROM events)
+WHERE event_type IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
