@@ -70,6 +70,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def commit_folder(spark: SparkSession, pending: str, target: str) -> bool:
+    """Rename a finished folder to ``target`` unless ``target`` exists.
+
+    Returns False, and removes ``pending`` (a folder the caller just wrote),
+    when another attempt committed ``target`` first.
+    """
+    fs, src = _path(spark, pending)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return True
+    fs.delete(src, True)
+    return False
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file once; an existing marker is left as it is."""
     fs, p = _path(spark, path)
@@ -125,13 +139,8 @@ class Table:
         """The current version, or ``empty`` when the table has none yet."""
         return empty if self.current_version() is None else self.read()
 
-    def replace(self, df: DataFrame, sort_within: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and switch to it atomically.
-
-        Returns the committed version number.  When the write fails, the
-        partial folder of this attempt is removed and the previous version
-        stays current.
-        """
+    def _write_pending(self, df: DataFrame, sort_within: list[str] | None) -> str:
+        """Write ``df`` to a fresh ``_tmp-`` folder; remove it again on failure."""
         tmp = f"{self.path}/_tmp-{uuid.uuid4().hex}"
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         try:
@@ -141,7 +150,16 @@ class Table:
             if fs.exists(p):
                 fs.delete(p, True)
             raise
-        fs, src = _path(self.spark, tmp)
+        return tmp
+
+    def replace(self, df: DataFrame, sort_within: list[str] | None = None) -> int:
+        """Write ``df`` as the next version and switch to it atomically.
+
+        Returns the committed version number.  When the write fails, the
+        partial folder of this attempt is removed and the previous version
+        stays current.
+        """
+        fs, src = _path(self.spark, self._write_pending(df, sort_within))
         jvm = self.spark.sparkContext._jvm
         while True:
             nxt = (self.current_version() or 0) + 1
@@ -149,6 +167,22 @@ class Table:
             if not fs.exists(dst) and fs.rename(src, dst):
                 return nxt
 
+    def latest_at_most(self, version: int) -> int | None:
+        """The highest committed version not above ``version``."""
+        older = [v for v in self.versions() if v <= version]
+        return older[-1] if older else None
+
+    def replace_at(self, df: DataFrame, version: int, sort_within: list[str] | None = None) -> bool:
+        """Commit ``df`` as exactly ``version``, once.
+
+        Streams number versions after their micro-batches, so a batch that is
+        run again after a restart finds its version committed and changes
+        nothing: the call returns False and leaves that version as it is.
+        """
+        if self.latest_at_most(version) == version:
+            return False
+        return commit_folder(self.spark, self._write_pending(df, sort_within), self.version_path(version))
+
     def replace_and_read(self, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
         """``replace`` then read back exactly the version just committed."""
         return self.read(self.replace(df, sort_within))
