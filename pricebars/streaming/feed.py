@@ -27,17 +27,20 @@ NOT_A_DATE = "not_a_date"
 
 
 def judged_records(feed: DataFrame) -> DataFrame:
-    """``ingest.judged`` with a missing symbol or unusable date refused first."""
+    """``ingest.judged`` with a missing symbol or unusable date refused first.
+
+    As for the numeric fields, only a NULL is ``missing``; any text that is
+    not a valid yyyy-MM-dd date is ``not_a_date``.
+    """
     c = F.col
     checked = ingest.judged(feed)
-    blank = F.coalesce(F.length(parse.trim_ascii(c("date"))) == 0, F.lit(True))
     key_field = (
         F.when(c("symbol").isNull(), F.lit("symbol"))
         .when(c("date_value").isNull(), F.lit("date"))
     )
     key_reason = (
         F.when(c("symbol").isNull(), F.lit(parse.MISSING))
-        .when(c("date_value").isNull(), F.when(blank, F.lit(parse.MISSING)).otherwise(F.lit(NOT_A_DATE)))
+        .when(c("date_value").isNull(), F.when(c("date").isNull(), F.lit(parse.MISSING)).otherwise(F.lit(NOT_A_DATE)))
     )
     key_raw = F.when(c("symbol").isNull(), F.lit(None).cast("string")).when(c("date_value").isNull(), c("date"))
     return checked.withColumns(
