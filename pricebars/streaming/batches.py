@@ -24,6 +24,7 @@ from pricebars import schema, storage
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ROCKSDB_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_files(spark: SparkSession, path: str, columns: list[tuple[str, str]],
@@ -39,11 +40,15 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     """Keep large keyed state in RocksDB (off-heap, spilled to local disk and
     snapshotted to the checkpoint folder) unless the session chose a store.
 
-    Only read when a query starts for the first time; a restarted query keeps
-    the store recorded in its checkpoint.
+    With changelog checkpointing a micro-batch uploads only the keys it
+    changed, not a snapshot of all state.  Only read when a query starts for
+    the first time; a restarted query keeps the store recorded in its
+    checkpoint.
     """
     if spark.conf.get(STATE_STORE, None) is None:
         spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+        if spark.conf.get(ROCKSDB_CHANGELOG, None) is None:
+            spark.conf.set(ROCKSDB_CHANGELOG, "true")
 
 
 class BatchLog:

@@ -81,7 +81,7 @@ def trade_files(spark, tmp_path):
 
 
 def test_bars_count_copies_once_and_skip_late_trades(spark, tmp_path, trade_files):
-    job = trades.TradeBars(spark, str(tmp_path / "job"))
+    job = trades.TradeBars(spark, str(tmp_path / "job"), with_trades=True)
     run(job, spark, trade_files, schema.TICKS)
     got = {tuple(r) for r in job.bars().collect()}
     assert got == brute_force_bars(TRADES)
@@ -102,14 +102,14 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     root = str(tmp_path / "job")
     for idx in FILES:
         land(spark, landing, [TRADES[i] for i in idx], schema.TICKS)
-        run(trades.TradeBars(spark, root), spark, landing, schema.TICKS)
-    job = trades.TradeBars(spark, root)
+        run(trades.TradeBars(spark, root, with_trades=True), spark, landing, schema.TICKS)
+    job = trades.TradeBars(spark, root, with_trades=True)
     assert {tuple(r) for r in job.bars().collect()} == brute_force_bars(TRADES)
     assert job.trades().count() == 9
 
 
 def test_batch_run_again_changes_nothing(spark, tmp_path):
-    job = trades.TradeBars(spark, str(tmp_path / "job"), with_market=True)
+    job = trades.TradeBars(spark, str(tmp_path / "job"), with_trades=True, with_market=True)
     batch = spark.createDataFrame(TRADES, schema.struct_type(schema.TICKS))
     job.process(batch, 0)
     first = sorted(map(tuple, job.bars().collect()))
