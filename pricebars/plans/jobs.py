@@ -280,8 +280,8 @@ def test_gate_snapshot(spark: SparkSession, base: str) -> DataFrame:
     raw = pipeline.replace_raw(wh, split.filter(F.col("reason").isNull()))
     m = pipeline.build_models(wh, raw, RUN_TS)
     report = quality.run_checks(m.layers())
-    gate = pipeline.gate_and_snapshot(wh, m, RUN_TS)
-    return report.crossJoin(gate.select("snapshot_taken"))
+    taken = pipeline.gate_and_snapshot(wh, m, RUN_TS).first()["snapshot_taken"]
+    return report.withColumn("snapshot_taken", F.lit(taken))
 
 
 def daily_refresh_run(spark: SparkSession, base: str) -> DataFrame:
