@@ -179,3 +179,26 @@ def test_feed_result_does_not_depend_on_batches(spark, tmp_path):
         many.process(spark.createDataFrame([row], schema.struct_type(schema.FEED)), i)
     assert sorted(map(tuple, one.bars().collect())) == sorted(map(tuple, many.bars().collect()))
     assert sorted(map(str, one.quarantine().collect())) == sorted(map(str, many.quarantine().collect()))
+
+
+def test_indicators_after_a_bar_inside_the_history_equal_a_full_recompute(spark, tmp_path):
+    from pricebars.operators import indicators as ind_ops
+    from pricebars.operators import staging
+    from pricebars.operators import ticks as tick_ops
+
+    def trade(tid, sym, day, price):
+        ts = at(D1, 24 * day + 10)
+        return (tid, sym, ts, float(price), 10 + tid % 7, "X", ts + dt.timedelta(minutes=5))
+
+    rows = [trade(i, "AAA", i, 100 + (i * 37) % 11) for i in range(60)]
+    rows += [trade(100 + i, "BBB", i, 50 + (i * 13) % 5) for i in range(10)]
+    middle = [r for r in rows if r[0] in (30, 105)]
+    landing = str(tmp_path / "landing")
+    land(spark, landing, [r for r in rows if r not in middle], schema.TICKS)
+    land(spark, landing, middle, schema.TICKS)  # bars inside both histories arrive last
+    job = trades.TradeBars(spark, str(tmp_path / "job"), with_indicators=True)
+    run(job, spark, landing, schema.TICKS)
+    ticks = spark.createDataFrame(rows, schema.struct_type(schema.TICKS))
+    raw = schema.conform(tick_ops.daily_bars(ticks), schema.RAW_BARS)
+    want = ind_ops.with_indicators(staging.stage(raw))
+    assert sorted(map(tuple, job.indicators().collect())) == sorted(map(tuple, want.collect()))
