@@ -68,3 +68,57 @@ def trend_forecast(staged: DataFrame, window: int = 30, horizon: int = 5) -> Dat
         "residual_stddev",
         "fit_bars",
     )
+
+
+ACCURACY = [
+    ("symbol", "string"),
+    ("fit_last_date", "date"),
+    ("fit_bars", "bigint"),
+    ("test_bars", "bigint"),
+    ("mae", "double"),
+    ("rmse", "double"),
+    ("mape_pct", "double"),
+    ("naive_mae", "double"),
+    ("skill", "double"),
+]
+
+
+def forecast_accuracy(staged: DataFrame, window: int = 30, horizon: int = 5) -> DataFrame:
+    """Held-out error of ``trend_forecast`` per symbol.
+
+    Each symbol's last ``horizon`` bars are held out; the forecast is fitted
+    on the bars before them and its h-th value is compared with the h-th held
+    out close.  ``naive_mae`` is the error of repeating the last fitted close,
+    and ``skill`` is ``1 - mae / naive_mae`` (NULL when the naive error is 0).
+    Symbols with ``horizon`` bars or fewer have nothing to fit and are absent.
+    """
+    c = F.col
+    latest_first = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("close"))
+    ranked = staged.select("symbol", "date", "close").withColumn("back", F.row_number().over(latest_first))
+    fitted = trend_forecast(ranked.filter(c("back") > horizon).drop("back"), window, horizon)
+    last_fit_close = F.max(F.when(c("back") == horizon + 1, c("close"))).over(Window.partitionBy("symbol"))
+    held_out = (
+        ranked.withColumn("last_fit_close", last_fit_close.cast("double"))
+        .filter(c("back") <= horizon)
+        .select(
+            "symbol",
+            (F.lit(horizon + 1) - c("back")).cast("int").alias("horizon"),
+            c("close").cast("double").alias("actual"),
+            "last_fit_close",
+        )
+    )
+    err = c("forecast_close") - c("actual")
+    scored = fitted.join(held_out, ["symbol", "horizon"])
+    out = scored.groupBy("symbol").agg(
+        F.max("last_date").alias("fit_last_date"),
+        F.max("fit_bars").alias("fit_bars"),
+        F.count(F.lit(1)).alias("test_bars"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.when(c("actual") != 0, F.abs(err) / F.abs(c("actual")) * 100)).alias("mape_pct"),
+        F.avg(F.abs(c("last_fit_close") - c("actual"))).alias("naive_mae"),
+    )
+    return out.select(
+        *[n for n, _ in ACCURACY if n != "skill"],
+        F.when(c("naive_mae") > 0, 1 - c("mae") / c("naive_mae")).alias("skill"),
+    )

@@ -384,3 +384,9 @@ def approx_daily_symbol_count(spark: SparkSession, base: str) -> DataFrame:
 def price_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Trend forecast of the next closes per symbol from the stored bars."""
     return forecast.trend_forecast(staging.stage(_raw(spark, base)))
+
+
+def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out error of the trend forecast per symbol: fitted without each
+    symbol's last five bars, scored against their closes."""
+    return forecast.forecast_accuracy(staging.stage(_raw(spark, base)))
