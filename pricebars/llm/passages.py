@@ -10,7 +10,7 @@ alignment.  An anchor of 8 words there lies inside both windows.  So
 
 1. anchors found in more than one block of documents are looked up,
 2. every window around such an anchor is extended to its full 20 words,
-   hashed with 128 bits and compared across blocks,
+   hashed with 96 bits and compared across blocks,
 3. each block removes the words its repeated windows cover; repeats within a
    block are seen there directly.
 
@@ -61,12 +61,13 @@ def _starts(block: Block, size: int) -> np.ndarray:
 
 
 def _anchors(block: Block, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the anchors at cover positions."""
+    """Positions and hashes of the anchors at cover positions.  As anchors only
+    select what is compared in full, 48 bits of each hash are enough."""
     period = cover_for(window)
     size = window - period + 1
     within = np.arange(len(block.codes)) - np.repeat(block.starts, block.ends - block.starts)
     at = np.flatnonzero(_starts(block, size) & np.isin(within % period, COVERS.get(period, (0,)))[: max(0, len(within) - size + 1)])
-    return at, window_hashes(block.word_hashes()[block.codes], size)[at]
+    return at, window_hashes(block.word_hashes()[block.codes], size)[at] & np.uint64(2**64 - 2**16)
 
 
 def _held(keys: np.ndarray, sorted_keys: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ def _earlier_windows(near: DataFrame, window: int, shards: int) -> DataFrame:
             starts = starts[before[starts + cover_for(window)] > before[starts]]
             hashes = block.word_hashes()[block.codes]
             keys, first = np.unique(window_hashes(hashes, window)[starts], return_index=True)
-            check = window_hashes(hashes, window, ODD[1])[starts[first]]
+            check = (window_hashes(hashes, window, ODD[1])[starts[first]] >> np.uint64(32)).astype(np.uint32)
             ids = block.ids[np.searchsorted(block.ends, starts[first], side="right")]
             cuts = shard_cuts(keys, shards)
             full = np.flatnonzero(np.diff(cuts))
@@ -135,8 +136,9 @@ def _earlier_windows(near: DataFrame, window: int, shards: int) -> DataFrame:
                                               "keys": part(keys), "checks": part(check), "ids": part(ids)})
 
     def answer(table: pa.Table) -> pa.Table:
-        parts = {c: [unsqueeze(x.as_py(), np.int64 if c == "ids" else np.uint64) for x in table[c]] for c in ("keys", "checks", "ids")}
-        keys, checks, ids = (np.concatenate(parts[c]) for c in ("keys", "checks", "ids"))
+        kinds = {"keys": np.uint64, "checks": np.uint32, "ids": np.int64}
+        parts = {c: [unsqueeze(x.as_py(), kind) for x in table[c]] for c, kind in kinds.items()}
+        keys, checks, ids = (np.concatenate(parts[c]) for c in kinds)
         order = np.lexsort((ids, checks, keys))
         new = np.ones(len(order), bool)
         new[1:] = (keys[order][1:] != keys[order][:-1]) | (checks[order][1:] != checks[order][:-1])
