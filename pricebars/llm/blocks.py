@@ -25,10 +25,10 @@ SCHEMA = "block long, part int, ids array<long>, ends array<long>, n_words long,
 LAST = 2**63 - 1
 
 
-def squeeze(numbers: np.ndarray) -> bytes:
+def squeeze(numbers: np.ndarray, level: int = 1) -> bytes:
     """Compress an integer array, byte by byte of equal weight."""
     wide = np.ascontiguousarray(numbers)
-    return zstandard.compress(wide.view(np.uint8).reshape(-1, wide.itemsize).T.tobytes(), 1)
+    return zstandard.compress(wide.view(np.uint8).reshape(-1, wide.itemsize).T.tobytes(), level)
 
 
 def unsqueeze(data: bytes, dtype: type) -> np.ndarray:
@@ -82,7 +82,7 @@ def word_blocks(docs: DataFrame, id_col: str, text_col: str, part: F.Column | No
             codes.append(np.fromiter(map(coded.__getitem__, words), np.int32, len(words)))
             ends.append(total := total + len(words))
         return {"block": number, "part": at, "ids": [i for i, _ in held], "ends": ends, "n_words": total,
-                "vocabulary": zstandard.compress(b" ".join(coded), 1), "codes": squeeze(np.concatenate(codes))}
+                "vocabulary": zstandard.compress(b" ".join(coded), 6), "codes": squeeze(np.concatenate(codes), 3)}
 
     names = [x.split()[0] for x in SCHEMA.split(", ")]
     kinds = pa.schema(list(zip(names, [pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.binary(), pa.binary()], strict=True)))

@@ -28,15 +28,12 @@ def stored(df: DataFrame) -> DataFrame:
 
     The rows are computed a single time and later steps start from files that
     outlive any executor.  The folder is removed by ``release`` or when the
-    process ends.  Spark deletes the shuffle files of a finished job once the
-    driver's garbage is collected; asking for that here keeps the disks from
-    holding the shuffles of all steps at once.
+    process ends.
     """
     spark = df.sparkSession
     path = _folder(spark)
     _written[path] = spark
     df.write.option("compression", "zstd").parquet(path)
-    spark.sparkContext._jvm.System.gc()
     out = spark.read.schema(df.schema).parquet(path)
     out.stored_at = path
     return out
