@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm import decontaminate, host_quality, language_model, near_copies, passages
+from pricebars.llm import decontaminate, host_quality, language_model, line_runs, near_copies, packing, passages, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -20,6 +20,14 @@ def _fold(folds: int) -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
 
 
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    model = toxicity.fit(docs, _table(spark, base, "labels").filter(_fold(5) != 0))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_copy_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     return near_copies.near_copy_groups(_table(spark, base, "documents"))
@@ -32,6 +40,12 @@ def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), decontaminate.is_contaminated().alias("contaminated"))
 
 
+def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines deleted from every document, and what is left of its text."""
+    kept = line_runs.without_repeated_lines(_table(spark, base, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines_removed", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Quality counts of every document and whether it and its source are kept."""
     judged = host_quality.judge_documents(_table(spark, base, "documents"))
@@ -47,6 +61,21 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The training sequence and offset of every piece of every document."""
+    return packing.pack(_table(spark, base, "documents").select("doc_id", F.length("text").alias("length")))
+
+
+def secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials found in every document."""
+    docs = _table(spark, base, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.learn_ratios(secret_scan.labelled_strings(docs)))
+    of = lambda kind: F.filter("spans", lambda s: s["kind"] == secret_scan.ORDER.index(kind))
+    known = F.filter("spans", lambda s: s["kind"] < len(secret_scan.KINDS))
+    return found.select("doc_id", *(F.size(of(k)).cast("long").alias(f"n_{k}") for k in secret_scan.KINDS),
+                        F.sha2(secret_scan.written(known), 256).alias("base_sha256"), secret_scan.written(F.col("spans")).alias("spans"))
+
+
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document left once passages seen earlier are removed."""
     kept = passages.without_repeated_passages(_table(spark, base, "documents"))
