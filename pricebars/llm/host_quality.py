@@ -10,11 +10,13 @@ passes the limit for any rule are rejected as a whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.llm.tables import small_side, stored
-from pricebars.llm.words import SPACE, bind, run_hashes, split_words
+from pricebars.llm.words import SPACE, UPPER, bind, run_hashes, split_words
 
 SYMBOLS = "#*$%&|<>"
 REPEAT = 8
@@ -24,6 +26,7 @@ RULES = {
     "repetitive": "100 * n_repeat_words > 30 * n_words",
     "symbols": "10 * n_symbols > word_chars",
     "repeated_lines": "2 * n_dup_lines > n_lines",
+    "capitals": "3 * n_capitals > word_chars",
 }
 #: Largest failure rate of a host, once drawn towards the others.
 MAX_RATE = 0.5
@@ -53,7 +56,7 @@ def measures(text: Column) -> Column:
     long = lambda c, name: c.cast("long").alias(name)
     return bind(split_words(text), lambda words: bind(lines, lambda x: F.struct(
         long(F.size(words), "n_words"), long(F.length(F.array_join(words, "")), "word_chars"), long(symbols, "n_symbols"),
-        long(x["again"], "n_dup_lines"), long(x["n"], "n_lines"), long(_repeated_words(words), "n_repeat_words"))))
+        long(F.length(text) - F.length(F.translate(text, UPPER, "")), "n_capitals"), long(x["again"], "n_dup_lines"), long(x["n"], "n_lines"), long(_repeated_words(words), "n_repeat_words"))))
 
 
 def host_verdicts(judged: DataFrame, rules: dict[str, str] = RULES, max_rate: float = MAX_RATE) -> DataFrame:
@@ -79,8 +82,8 @@ def host_verdicts(judged: DataFrame, rules: dict[str, str] = RULES, max_rate: fl
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """Rows (id, host, counts, a column for each rule, host_kept), one for
-    each row of ``docs``.
+    """Rows (id, host, counts, a column for each rule, host_kept, kept), one
+    for each row of ``docs``; ``kept`` if it breaks no rule and its host stays.
 
     A null or empty text has no words and is too short.  Documents without a
     host form one host of their own.  Repeated rows count and stay repeated; a
@@ -89,4 +92,5 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = docs.select(F.col(id_col).alias("id"), F.col(host_col).cast("string").alias("host"), measures(F.col(text_col).cast("string")).alias("m"))
     judged = stored(found.select("id", "host", "m.*").withColumns({name: F.expr(rule) for name, rule in RULES.items()}))
     verdicts = small_side(stored(host_verdicts(judged).select("host", "host_kept"))).alias("v")
-    return judged.alias("d").join(verdicts, F.expr("d.host <=> v.host"), "left").select(F.col("d.id").alias(id_col), "d.*", "host_kept").drop("id" if id_col != "id" else "")
+    kept = F.col("host_kept") & ~reduce(Column.__or__, map(F.col, RULES))
+    return judged.alias("d").join(verdicts, F.expr("d.host <=> v.host"), "left").select(F.col("d.id").alias(id_col), "d.*", "host_kept", kept.alias("kept")).drop("id" if id_col != "id" else "")

@@ -49,9 +49,8 @@ def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Quality counts of every document and whether it and its source are kept."""
     judged = host_quality.judge_documents(_table(spark, base, "documents"))
-    failed = F.col("too_short") | F.col("repetitive")
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & F.col("host_kept")).alias("kept"))
+                         (F.col("too_short") | F.col("repetitive")).alias("base_failed"), "kept")
 
 
 def text_probabilities(spark: SparkSession, base: str) -> DataFrame:

@@ -44,5 +44,13 @@ def test_hosts(spark):
     assert not verdict.pop("junk") and all(verdict.values())
 
 
+def test_documents_that_break_a_rule_go(spark):
+    plain = " ".join(f"word{i}" for i in range(30))
+    texts = {"plain": plain, "symbols": plain.replace(" ", "%% "), "capitals": plain.upper(), "lines": "\n".join([plain[:70], *["the same line again"] * 4]), "short": plain[:40]}
+    docs = spark.createDataFrame([(name if i == 0 else f"{name}{i}", t, "host") for name, t in texts.items() for i in range(40 if name == "plain" else 1)], "doc_id string, text string, source string")
+    kept = {r.doc_id for r in host_quality.judge_documents(docs).filter("kept").collect()}
+    assert kept == {"plain", *(f"plain{i}" for i in range(1, 40))}
+
+
 def test_empty_table(spark):
     assert host_quality.judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
