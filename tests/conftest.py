@@ -1,14 +1,10 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and a
-row-multiset comparison used against reference SQL run in DuckDB."""
+"""Shared fixtures: one local Spark session, the test-data folder, and DuckDB
+views of its tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
-from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
@@ -52,34 +48,3 @@ def duck(sf_small):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_small}/{name}.parquet')")
     yield con
     con.close()
-
-
-def _norm(v):
-    if isinstance(v, decimal.Decimal):
-        return ("n", float(v))
-    if isinstance(v, float):
-        return ("n", None if math.isnan(v) else v)
-    if isinstance(v, bool):
-        return ("b", v)
-    if isinstance(v, int):
-        return ("n", float(v))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return ("t", v)
-    return ("o", v)
-
-
-def rows_of(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
-
-
-def assert_same_rows(spark_df, sql: str, con) -> None:
-    """The Spark result and the SQL result hold the same multiset of rows."""
-    got = rows_of(spark_df.collect())
-    want = rows_of(con.execute(sql).fetchall())
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}"
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 from pricebars.functions import prices
 from pricebars.operators import indicators, ingest, quality, revisions, staging, ticks
 from pricebars.plans import jobs
@@ -31,4 +31,4 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
 def test_matches_reference_sql(spark, sf_small, duck, job, sql):
-    assert_same_rows(job(spark, sf_small), sql, duck)
+    assert_same_rows(job(spark, sf_small).collect(), duck.execute(sql).fetchall())
