@@ -65,15 +65,17 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     keys = ["id", "text_hash"]
     lines = stored(_lines(docs, id_col, text_col, min_words).dropDuplicates([*keys, "at"]))
     often = lines.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rank")
-    now, size, found = stored(lines.join(often, "rank")), 1, []
+    # Joined from files, so that a line which many documents share can be split over tasks.
+    now, size, found = stored(lines.join(small_side(stored(often)), "rank")), 1, []
     release(lines)
     while True:
-        due = _pairs(now, F.col("need") - size).filter(F.col("need").between(size, 2 * size - 1))
+        due = stored(_pairs(now, F.col("need") - size).filter(F.col("need").between(size, 2 * size - 1)))
         place = F.struct("id", "text_hash", "at")
         first = due.groupBy("need", "rank", "next").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         # The same id read twice is one document: its rows do not delete each other's lines.
         later = (F.col("id") > F.col("first.id")) | ((F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") > F.col("first.at")))
-        found.append(stored(due.join(first, ["need", "rank", "next"]).filter(later).select(*keys, "at", "need")))
+        found.append(stored(due.join(small_side(stored(first)), ["need", "rank", "next"]).filter(later).select(*keys, "at", "need")))
+        release(due)
         if not now.filter(F.col("need") >= 2 * size).limit(1).count():
             break
         pairs = stored(_pairs(now, F.lit(size)))
