@@ -19,6 +19,8 @@ ASCII_SPACE = " \t\n\u000b\f\r"
 
 # Optional sign, ASCII digits, optional fraction, optional exponent.
 PRICE_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# Zero, however large its exponent.
+ZERO_FORM = r"^[+-]?0+(\.0+)?([eE][+-]?[0-9]+)?\z"
 # Optional sign and ASCII digits.
 INTEGER_FORM = r"^[+-]?[0-9]+\z"
 DATE_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -35,7 +37,7 @@ def trim_ascii(text: Column) -> Column:
 def price_value(text: Column) -> Column:
     """decimal(12,4) of a price field, NULL unless it parses and fits."""
     t = trim_ascii(text)
-    return F.when(t.rlike(PRICE_FORM), t.try_cast(PRICE))
+    return F.when(t.rlike(ZERO_FORM), F.lit(0).cast(PRICE)).when(t.rlike(PRICE_FORM), t.try_cast(PRICE))
 
 
 def volume_value(text: Column) -> Column:

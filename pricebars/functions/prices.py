@@ -68,6 +68,15 @@ def exact_mean(total: Column, count: Column, scale: int) -> Column:
     return F.round(total / count.cast("decimal(20,0)"), scale)
 
 
+def percent(part: Column, whole: Column) -> Column:
+    """Percentage of two counts, rounded half away from zero to 2 decimals.
+
+    Divided as decimals: 23 of 160 is 14.375 and gives 14.38, where a double
+    falls just below the tie.
+    """
+    return exact_mean((part * 100).cast("decimal(20,0)"), whole, 2).cast("double")
+
+
 def whole_mean(total: Column, count: Column) -> Column:
     """Mean of an integer column rounded to a whole number, as double."""
     return F.round(total.cast("decimal(38,0)") / count.cast("decimal(20,0)"), 0).cast("double")

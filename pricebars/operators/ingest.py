@@ -60,7 +60,7 @@ def judged(feed: DataFrame) -> DataFrame:
     ]
     field = F.coalesce(*[F.when(r.isNotNull(), F.lit(f)) for f, r in reasons])
     reason = F.coalesce(*[r for _, r in reasons])
-    raw = F.coalesce(*[F.when(r.isNotNull(), c(f)) for f, r in reasons])
+    raw = F.coalesce(*[F.when(field == f, c(f)) for f in FIELD_ORDER])
     return typed.withColumns({"field": field, "reason": reason, "raw_value": raw})
 
 
@@ -112,11 +112,6 @@ def require_loadable(checked: DataFrame) -> None:
         raise LoadError("no feed record survives typing")
 
 
-def require_nonempty(df: DataFrame) -> None:
-    if df.isEmpty():
-        raise LoadError("no row to load")
-
-
 # --- contract of the stored raw table ----------------------------------------
 
 SCHEMA_CHECK = [

@@ -79,7 +79,7 @@ def stock_summary(fact: DataFrame, run_ts: dt.datetime | str = DEFAULT_RUN_TS) -
         )
         .withColumns(
             {
-                "up_day_pct": F.round(c("up_days").cast("double") / c("trading_days") * 100, 2),
+                "up_day_pct": prices.percent(c("up_days"), c("trading_days")),
                 "refreshed_at": run_timestamp(run_ts),
             }
         )
@@ -133,12 +133,7 @@ def daily_market(fact: DataFrame, run_ts: dt.datetime | str = DEFAULT_RUN_TS) ->
     )
     out = per_date.withColumns(
         {
-            "market_breadth": F.round(
-                (c("stocks_up").cast("double") - c("stocks_down").cast("double"))
-                / F.nullif(c("rows"), F.lit(0))
-                * 100,
-                2,
-            ),
+            "market_breadth": prices.percent(c("stocks_up") - c("stocks_down"), F.nullif(c("rows"), F.lit(0))),
             "loaded_at": run_timestamp(run_ts),
         }
     )

@@ -1,8 +1,8 @@
 """Declared data checks over the built layers.
 
 A check counts failing rows (or failing distinct values); zero means it
-passes.  All row-level checks of one table (not-null, accepted values,
-expressions and the three row assertions) are evaluated in a single
+passes.  All row-level checks of one table (not-null, expressions
+and the three row assertions) are evaluated in a single
 aggregate pass over that table; each uniqueness check is one ``groupBy`` on
 its column.  Only one small row per table reaches the result, so the report
 costs one scan per table plus one shuffle per key check.
@@ -104,8 +104,6 @@ def _row_measure(check: Check) -> Column:
     c = F.col(check.column) if check.column else None
     if check.kind == NOT_NULL:
         return F.count_if(c.isNull())
-    if check.kind == ACCEPTED:
-        return F.count_distinct(F.when(~c.isin(*check.values), c))
     if check.kind == EXPRESSION:
         return F.count_if(~check.predicate())
     if check.kind == "rows":
@@ -137,15 +135,25 @@ def _unique_failures(table: DataFrame, check: Check) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).alias("m0"))
 
 
+def _accepted_failures(table: DataFrame, checks: list[Check]) -> DataFrame:
+    """Distinct values outside each check's list, counted over offending rows only."""
+    c = lambda ch: F.col(ch.column)
+    values = [F.struct(F.lit(i).alias("i"), F.when(~c(ch).isin(*ch.values), c(ch)).alias("value")) for i, ch in enumerate(checks)]
+    wrong = table.select(F.explode(F.filter(F.array(*values), lambda v: v["value"].isNotNull())).alias("v")).select("v.*").distinct()
+    return wrong.agg(*[F.count_if(F.col("i") == i).alias(f"m{i}") for i in range(len(checks))])
+
+
 def run_checks(layers: dict[str, DataFrame], checks: list[Check] = DECLARED) -> DataFrame:
     """Report with one row per check: failing count and pass flag."""
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
+    accepted: dict[str, list[Check]] = {}
     for ch in checks:
         if ch.kind == UNIQUE:
             parts.append(_stack(_unique_failures(layers[ch.table], ch), [ch]))
         else:
-            by_table.setdefault(ch.table, []).append(ch)
+            (accepted if ch.kind == ACCEPTED else by_table).setdefault(ch.table, []).append(ch)
+    parts += [_stack(_accepted_failures(layers[table], chs), chs) for table, chs in accepted.items()]
     for table, chs in by_table.items():
         one_row = layers[table].agg(*[_row_measure(ch).alias(f"m{i}") for i, ch in enumerate(chs)])
         parts.append(_stack(one_row, chs))
@@ -212,7 +220,7 @@ def require_layer_schemas(built: dict[str, DataFrame]) -> None:
     for table in schema.LAYERS:
         bad = [r for r in rows if r[0] == table and not r[4]]
         if bad:
-            raise LayerSchemaError(f"layer {table} does not match its declared columns: {bad[:3]}")
+            raise LayerSchemaError(f"layer {table} does not match its declared columns: {bad}")
 
 
 # Reference SQL (DuckDB dialect) for the two row-level checks on staged bars.

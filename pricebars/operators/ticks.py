@@ -1,9 +1,9 @@
 """Trades: removal of re-delivered copies, quarantine, daily bars.
 
 Copies of a trade share its trade_id and every column.  Removing them is a
-``dropDuplicates`` on trade_id, which shuffles on trade_id: a key with no hot
+``distinct`` over the columns in use, trade_id among them: a key with no hot
 values, so the symbol that holds a tenth of all trades is spread over every
-task.  The bars are then a ``groupBy(symbol, date)`` whose map-side partial
+task, and Spark needs no sort for it.  The bars are then a ``groupBy(symbol, date)`` whose map-side partial
 aggregation reduces each task's trades to one row per (symbol, date) before
 the second, small shuffle; a hot symbol costs one partial row per task and
 day, never one task for all its trades.
@@ -22,7 +22,7 @@ TRADE_COLUMNS = schema.names(schema.TICKS)
 
 def distinct_trades(ticks: DataFrame) -> DataFrame:
     """One row per trade_id (copies are identical, so any copy will do)."""
-    return ticks.dropDuplicates(["trade_id"]).select(*TRADE_COLUMNS)
+    return ticks.select(*TRADE_COLUMNS).distinct()
 
 
 def with_price(trades: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def bars_of_trades(trades: DataFrame) -> DataFrame:
 
 def daily_bars(ticks: DataFrame) -> DataFrame:
     """Bars of all ticks: copies once, NULL prices ignored."""
-    return bars_of_trades(with_price(distinct_trades(ticks)))
+    return bars_of_trades(with_price(ticks).select("trade_id", "symbol", "ts", "price", "qty").distinct())
 
 
 def approx_symbols_per_day(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.functions import prices
+from pricebars.operators import analytics
 from pricebars.operators import fact as fact_ops
 from pricebars.operators import forecast, history, ingest, marts, quality, revisions, staging, ticks
 from pricebars.operators import indicators as ind_ops
@@ -66,15 +67,15 @@ def bars_supplier(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_supplier(spark: SparkSession, base: str) -> DataFrame:
-    """Whole model run on supplier bars; returns the committed summary."""
-    return pipeline.build_models(_wh(spark, "supplier"), bars_supplier(spark, base), RUN_TS).summary
+    """Symbol summary over supplier bars, replaced as one table."""
+    summary = models.build(bars_supplier(spark, base), RUN_TS).summary
+    return _wh(spark, "supplier").table(pipeline.SUMMARY).replace_and_read(summary)
 
 
 def market_brand(spark: SparkSession, base: str) -> DataFrame:
-    """Whole model run on brand bars; returns the committed market table."""
-    return pipeline.build_models(_wh(spark, "brand"), bars_brand(spark, base), RUN_TS).market.orderBy(
-        F.desc("date")
-    )
+    """Market figures over brand bars, replaced as one table."""
+    market = models.build(bars_brand(spark, base), RUN_TS).market
+    return _wh(spark, "brand").table(pipeline.MARKET).replace_and_read(market).orderBy(F.desc("date"))
 
 
 # --- load of the extract and the raw table -----------------------------------
@@ -110,14 +111,20 @@ def lookback_filter(spark: SparkSession, base: str) -> DataFrame:
     return ingest.lookback(_raw(spark, base), FEED_RUN_DATE, 180)
 
 
-def backfill_raw_bars(spark: SparkSession, base: str) -> DataFrame:
-    """First load of the stored history: refused rows set aside with a reason."""
-    wh = _wh(spark, "backfill")
+def _backfill(spark: SparkSession, base: str, wh: pipeline.Warehouse) -> DataFrame:
     split = ingest.backfill_split(tables.read_table(spark, base, "daily_bars"))
+    split = wh.table("stock_price_split").replace_and_read(split)
+    good = split.filter(F.col("reason").isNull()).drop("reason")
+    ingest.enforce_raw_schema(good)
     wh.table("stock_price_refused").replace(
         schema.conform(split.filter(F.col("reason").isNotNull()), ingest.REFUSED)
     )
-    return pipeline.replace_raw(wh, split.filter(F.col("reason").isNull()))
+    return pipeline.replace_raw(wh, good)
+
+
+def backfill_raw_bars(spark: SparkSession, base: str) -> DataFrame:
+    """First load of the stored history: refused rows set aside with a reason."""
+    return _backfill(spark, base, _wh(spark, "backfill"))
 
 
 def upsert_bar_revisions(spark: SparkSession, base: str) -> DataFrame:
@@ -214,9 +221,9 @@ def build_models(spark: SparkSession, base: str) -> DataFrame:
 
 # --- data checks ---------------------------------------------------------------
 
-def _layers(spark: SparkSession, base: str, namespace: str = "checks") -> dict[str, DataFrame]:
+def _layers(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     """Layers over all stored bars, written once so every check reads tables."""
-    return pipeline.build_models(_wh(spark, namespace), _raw(spark, base), RUN_TS).layers()
+    return pipeline.build_models(_wh(spark, "checks"), _raw(spark, base), RUN_TS).layers()
 
 
 def dq_report(spark: SparkSession, base: str) -> DataFrame:
@@ -227,6 +234,11 @@ def _report_of(spark: SparkSession, base: str, kind: str) -> DataFrame:
     return quality.run_checks(_layers(spark, base), quality.checks_of(kind))
 
 
+def _direct_report(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """For checks that read a layer or two once each, which need no stored tables."""
+    return quality.run_checks(models.build(_raw(spark, base), RUN_TS).layers(), quality.checks_of(kind))
+
+
 def dq_not_null(spark: SparkSession, base: str) -> DataFrame:
     return _report_of(spark, base, quality.NOT_NULL)
 
@@ -236,11 +248,11 @@ def dq_unique_keys(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dq_accepted_values(spark: SparkSession, base: str) -> DataFrame:
-    return _report_of(spark, base, quality.ACCEPTED)
+    return _direct_report(spark, base, quality.ACCEPTED)
 
 
 def dq_expressions(spark: SparkSession, base: str) -> DataFrame:
-    return _report_of(spark, base, quality.EXPRESSION)
+    return _direct_report(spark, base, quality.EXPRESSION)
 
 
 def dq_high_low(spark: SparkSession, base: str) -> DataFrame:
@@ -258,8 +270,11 @@ def dq_rsi_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_schema_check(spark: SparkSession, base: str) -> DataFrame:
-    """Declared against stored columns of every layer written by a model run."""
-    return quality.layer_schema_report(spark, _layers(spark, base, "schema_check"))
+    """Declared against built columns of every layer; reads no data.  A layer
+    that differs stops the job, as it stops a model run before its first write."""
+    layers = models.build(_raw(spark, base), RUN_TS).layers()
+    quality.require_layer_schemas(layers)
+    return quality.layer_schema_report(spark, layers)
 
 
 def snapshot_gate(spark: SparkSession, base: str) -> DataFrame:
@@ -276,12 +291,9 @@ def test_gate_snapshot(spark: SparkSession, base: str) -> DataFrame:
     on every row; both histories advance only when no check fails.
     """
     wh = _wh(spark, "gated")
-    split = ingest.backfill_split(tables.read_table(spark, base, "daily_bars"))
-    raw = pipeline.replace_raw(wh, split.filter(F.col("reason").isNull()))
-    m = pipeline.build_models(wh, raw, RUN_TS)
-    report = quality.run_checks(m.layers())
+    m = pipeline.build_models(wh, _backfill(spark, base, wh), RUN_TS)
     taken = pipeline.gate_and_snapshot(wh, m, RUN_TS).first()["snapshot_taken"]
-    return report.withColumn("snapshot_taken", F.lit(taken))
+    return wh.table(pipeline.CHECKS).read().withColumn("snapshot_taken", F.lit(taken))
 
 
 def daily_refresh_run(spark: SparkSession, base: str) -> DataFrame:
@@ -350,9 +362,9 @@ def history_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def trades_clean(spark: SparkSession, base: str) -> DataFrame:
     wh = _wh(spark, "ticks")
-    trades = ticks.distinct_trades(tables.read_ticks(spark, base))
-    wh.table("trades_quarantine").replace(ticks.without_price(trades))
-    return wh.table("trades").replace_and_read(ticks.with_price(trades))
+    landed = tables.read_ticks(spark, base)
+    wh.table("trades_quarantine").replace(ticks.distinct_trades(ticks.without_price(landed)))
+    return wh.table("trades").replace_and_read(ticks.distinct_trades(ticks.with_price(landed)))
 
 
 def bars_from_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -390,3 +402,33 @@ def forecast_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Held-out error of the trend forecast per symbol: fitted without each
     symbol's last five bars, scored against their closes."""
     return forecast.forecast_accuracy(staging.stage(_raw(spark, base)))
+
+
+# --- analyses -------------------------------------------------------------------
+
+def ema_12(spark: SparkSession, base: str) -> DataFrame:
+    """12-bar exponential moving average of the staged closes."""
+    return analytics.exponential_average(_staged(spark, base), 12)
+
+
+def reconcile_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Stored bars against those built from trades."""
+    return analytics.reconcile(_raw(spark, base), bars_from_ticks(spark, base))
+
+
+def trades_with_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Every trade with what the indicators said before its trading day."""
+    trades = _wh(spark, "trade_context").table("trades").replace_and_read(ticks.distinct_trades(tables.read_ticks(spark, base)))
+    raw = schema.conform(ticks.bars_of_trades(ticks.with_price(trades)), schema.RAW_BARS)
+    return analytics.with_last_indicators(trades, ind_ops.with_indicators(staging.stage(raw)))
+
+
+def signal_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Moves of the close after each value of the trading signals."""
+    return analytics.signal_outcomes(fact_ops.valid_only(_fact(spark, base)))
+
+
+def stock_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Deepest fall and market sensitivity per symbol."""
+    fct = _wh(spark, "risk").table(pipeline.FACT).replace_and_read(_fact(spark, base))
+    return analytics.risk(fct, marts.daily_market(fct, RUN_TS))

@@ -14,6 +14,7 @@ never replace each other's tables.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ DEFAULT_NAMESPACE = "main"
 
 RAW = "stock_price"
 REJECTS = "stock_price_rejects"
+JUDGED = "stock_price_judged"
+CHECKS = "check_report"
 INDICATORS = "int_stock_indicators"
 FACT = "fct_stock_price"
 SUMMARY = "agg_stock_summary"
@@ -71,7 +74,7 @@ def load_feed(wh: Warehouse, feed: DataFrame) -> DataFrame:
     Refuses the whole load (raw table unchanged) on a NULL symbol, a bad
     date or when no record survives.  Returns the committed raw table.
     """
-    checked = ingest.judged(feed)
+    checked = wh.table(JUDGED).replace_and_read(ingest.judged(feed))
     ingest.require_loadable(checked)
     wh.table(REJECTS).replace(ingest.rejected(checked))
     return wh.table(RAW).replace_and_read(
@@ -88,10 +91,13 @@ def replace_raw(wh: Warehouse, raw: DataFrame) -> DataFrame:
 def build_models(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | str = fact_ops.DEFAULT_RUN_TS) -> models.Models:
     """Staged view, then indicator, fact and mart tables, each replaced.
 
+    Stops before the first write when a layer lacks its declared columns.
+
     The indicator table is written first and the fact, both marts and every
     later step read it back, so the window runs once per model run.
     """
     built = models.build(raw, run_ts)
+    quality.require_layer_schemas(built.layers())
     ind = wh.table(INDICATORS).replace_and_read(built.indicators)
     fct = wh.table(FACT).replace_and_read(fact_ops.fact_prices(ind, run_ts))
     summary = wh.table(SUMMARY).replace_and_read(marts.stock_summary(fct, run_ts))
@@ -101,16 +107,11 @@ def build_models(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | str = fact
     )
 
 
-def stored_models(wh: Warehouse) -> models.Models:
-    """The layers as last committed in this namespace."""
-    raw = wh.table(RAW).read()
+def stored_models(wh: Warehouse, raw: DataFrame, versions: dict[str, int]) -> models.Models:
+    """The layers over ``raw`` in the given committed versions."""
+    read = lambda name: wh.table(name).read(versions[name])
     return models.Models(
-        raw=raw,
-        staged=staging.stage(raw),
-        indicators=wh.table(INDICATORS).read(),
-        fact=wh.table(FACT).read(),
-        summary=wh.table(SUMMARY).read(),
-        market=wh.table(MARKET).read(),
+        raw=raw, staged=staging.stage(raw), indicators=read(INDICATORS), fact=read(FACT), summary=read(SUMMARY), market=read(MARKET)
     )
 
 
@@ -118,8 +119,13 @@ def stored_models(wh: Warehouse) -> models.Models:
 
 def advance_history(wh: Warehouse, name: str, source: DataFrame, snap: history.Snapshot,
                     run_ts: dt.datetime | str) -> DataFrame:
-    """Apply one snapshot source to a stored history and commit the result."""
+    """Apply one snapshot source to a stored history and commit the result.
+
+    The source is written first, as the key check and both sides of the
+    comparison read it.
+    """
     table = wh.table(name)
+    source = wh.table(f"{name}_source").replace_and_read(source)
     current = table.read_or(history.empty_history(wh.spark, snap))
     return table.replace_and_read(history.apply(current, source, snap, run_ts))
 
@@ -139,12 +145,12 @@ def snapshot_sources(m: models.Models) -> tuple[DataFrame, DataFrame]:
 def gate_and_snapshot(wh: Warehouse, m: models.Models, run_ts: dt.datetime | str) -> DataFrame:
     """Run every check; advance both histories only when all pass.
 
-    Returns one row: failed_checks and snapshot_taken.  When a check fails
+    The check report stays in the table ``CHECKS``.  Returns one row:
+    failed_checks and snapshot_taken.  When a check fails
     the histories keep their current version; the model tables of this run
     stay replaced.
     """
-    report = quality.run_checks(m.layers())
-    failed = quality.failed_count(report)
+    failed = quality.failed_count(wh.table(CHECKS).replace_and_read(quality.run_checks(m.layers())))
     taken = failed == 0
     if taken:
         summary_src, daily_src = snapshot_sources(m)
@@ -161,39 +167,36 @@ def _run_key(run_ts: dt.datetime | str) -> str:
     return fact_ops.as_utc(run_ts).strftime("%Y%m%dT%H%M%S%f")
 
 
+def _feed_mark(feed: DataFrame) -> str:
+    """Row count and a hash of the rows in any order: the same for the same feed."""
+    rows = feed.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*feed.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{rows['n']}-{int(rows['h'] or 0) % 2**64:016x}"
+
+
 def daily_refresh(wh: Warehouse, feed: DataFrame, run_ts: dt.datetime | str) -> DataFrame:
     """Load, model run, checks, snapshots; restartable at any step.
 
-    Each finished step leaves a marker for this run time.  A rerun skips the
-    steps already marked and redoes an interrupted one; every step replaces
-    whole tables with a deterministic content, so redoing one is harmless.
-    Returns the gate's row.
+    Each finished step leaves a marker for this run time and feed, with the
+    table versions it committed.  A rerun skips the steps already marked and
+    reads those versions; another feed for the same run time is a run of its
+    own.  Every step replaces whole tables with a deterministic content, so
+    redoing an interrupted one is harmless.  Returns the gate's row.
     """
     spark = wh.spark
-    key = _run_key(run_ts)
-    done = set(storage.list_names(spark, f"{wh.root}/{wh.namespace}/_runs/{key}"))
-
-    if "load" not in done:
-        raw = load_feed(wh, feed)
-        storage.write_marker(spark, wh.marker(f"{key}/load"))
-    else:
-        raw = wh.table(RAW).read()
-
-    if "models" not in done:
-        m = build_models(wh, raw, run_ts)
-        storage.write_marker(spark, wh.marker(f"{key}/models"))
-    else:
-        m = stored_models(wh)
-
-    if "gate" not in done:
-        gate = gate_and_snapshot(wh, m, run_ts)
-        row = gate.first()
-        storage.write_marker(
-            spark, wh.marker(f"{key}/gate"), f"{row['failed_checks']},{row['snapshot_taken']}"
-        )
-        return gate
-    report = quality.run_checks(m.layers())
-    failed = quality.failed_count(report)
+    key = f"{_run_key(run_ts)}-{_feed_mark(feed)}"
+
+    def step(name: str, tables: list[str], work) -> dict[str, int]:
+        marker = wh.marker(f"{key}/{name}")
+        if (done := storage.read_marker(spark, marker)) is None:
+            work()
+            done = json.dumps({t: wh.table(t).current_version() for t in tables})
+            storage.write_marker(spark, marker, done)
+        return json.loads(done)
+
+    raw = wh.table(RAW).read(step("load", [RAW], lambda: load_feed(wh, feed))[RAW])
+    built = step("models", [INDICATORS, FACT, SUMMARY, MARKET], lambda: build_models(wh, raw, run_ts))
+    checked = step("gate", [CHECKS], lambda: gate_and_snapshot(wh, stored_models(wh, raw, built), run_ts))
+    failed = quality.failed_count(wh.table(CHECKS).read(checked[CHECKS]))
     return spark.createDataFrame([(failed, failed == 0)], "failed_checks bigint, snapshot_taken boolean")
 
 
@@ -243,7 +246,13 @@ def replay_revision_days(wh: Warehouse, bars: DataFrame, revs: DataFrame, start_
         key = f"{i:04d}-{_run_key(run_ts)}"
         if key in done:
             continue
-        table = bars if i == 0 else revisions.upsert(bars, revisions.revised_before(revs, run_ts))
+        table = bars
+        if i:
+            # Only symbols with a revision since the run before can have changed.
+            due = revisions.revised_before(revs, run_ts)
+            new = due if i == 1 else due.filter(F.col("revised_at") >= fact_ops.run_timestamp(run_times[i - 1]))
+            changed = new.select("symbol").distinct()
+            table = revisions.upsert(bars.join(changed, "symbol", "left_semi"), due.join(changed, "symbol", "left_semi"))
         advance_history(wh, SNAP_SUMMARY, summary_source(table, run_ts), history.SUMMARY, run_ts)
         storage.write_marker(spark, f"{runs_root}/{session}/{key}")
     return wh.table(SNAP_SUMMARY).read()

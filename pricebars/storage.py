@@ -96,6 +96,18 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Text of a marker; None when there is none."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 class Table:
     """A versioned Parquet table at ``<root>/<name>``."""
 

@@ -40,9 +40,18 @@ def feed_df(spark, rows):
     return spark.createDataFrame(rows, schema.struct_type(schema.FEED))
 
 
-def test_empty_load_is_refused(spark):
+def test_empty_load_is_refused(spark, wh):
     with pytest.raises(ingest.LoadError):
-        ingest.require_nonempty(bars_df(spark, []))
+        pipeline.load_feed(wh, feed_df(spark, []))
+    assert wh.table(pipeline.RAW).current_version() is None
+
+
+def test_rejects_name_the_first_bad_field_with_its_own_text(spark, wh):
+    rows = [("AAA", "2025-01-02", None, "2", "1", "1.5", "abc"), ("AAA", "2025-01-03", "0e50", "2", "x", "y", "10"), ("AAA", "2025-01-06", "0e50", "2", "1", "1.5", "10")]
+    raw = pipeline.load_feed(wh, feed_df(spark, rows)).collect()
+    assert [(r.date.day, r.open) for r in raw] == [(6, 0)]
+    rejects = wh.table(pipeline.REJECTS).read().orderBy("date").collect()
+    assert [(r.field, r.reason, r.raw_value) for r in rejects] == [("open", "missing", None), ("low", "not_a_number", "x")]
 
 
 def test_raw_contract_refuses_nulls_and_wrong_types(spark):
