@@ -103,11 +103,13 @@ def test_layer_namespace():
 
 
 def test_gate_stops_snapshots_but_keeps_tables(spark, wh):
-    clean = [bar("AAA", d, 10 + d) for d in range(5)] + [bar("BBB", d, 20 - d) for d in range(5)]
+    clean = [bar("AAA", d, 10 + d) for d in range(20)] + [bar("BBB", d, 40 - d) for d in range(20)]
     m = pipeline.build_models(wh, bars_df(spark, clean), RUN)
     gate = pipeline.gate_and_snapshot(wh, m, RUN).first()
     assert gate.failed_checks == 0 and gate.snapshot_taken
     summary_versions = wh.table(pipeline.SNAP_SUMMARY).versions()
+    assert {r.symbol: r.trading_days for r in wh.table(pipeline.SNAP_SUMMARY).read().collect()} == {"AAA": 7, "BBB": 7}
+    assert wh.table(pipeline.SNAP_DAILY).read().count() == 14
 
     repeated = clean + [bar("AAA", 0, 10)]  # repeated key breaks the unique checks
     later = dt.datetime(2026, 1, 2, tzinfo=UTC)
@@ -142,3 +144,54 @@ def test_history_opens_a_version_only_on_change(spark):
     h3 = history.apply(h2, src3, snap, t3)
     assert h3.count() == 2
     assert h3.filter(F.col("valid_to").isNull()).count() == 1
+
+
+def feed_rows(symbol, days):
+    return [(symbol, str(dt.date(2025, 3, 3) + dt.timedelta(days=d)), "10", "11", "9", str(10 + d % 2 / 2), "100") for d in range(days)]
+
+
+def test_daily_refresh_follows_its_feed_and_resumes(spark, wh, monkeypatch):
+    assert pipeline.daily_refresh(wh, feed_df(spark, feed_rows("AAA", 15)), RUN).first().snapshot_taken
+    other = feed_df(spark, feed_rows("BBB", 16))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline, "build_models", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            pipeline.daily_refresh(wh, other, RUN)
+    loaded = wh.table(pipeline.RAW).current_version()
+    assert pipeline.daily_refresh(wh, other, RUN).first().snapshot_taken
+    assert wh.table(pipeline.RAW).current_version() == loaded
+    assert {(r.symbol, r.trading_days) for r in wh.table(pipeline.SUMMARY).read().collect()} == {("BBB", 3)}
+    built = wh.table(pipeline.FACT).current_version()
+    assert pipeline.daily_refresh(wh, other, RUN).first().snapshot_taken
+    assert wh.table(pipeline.FACT).current_version() == built
+
+
+def test_history_replay_resumes_and_equals_one_go(spark, tmp_path, monkeypatch):
+    bars = bars_df(spark, [bar(s, d, 10 + d % 3) for s in ("AAA", "BBB") for d in range(20)])
+    day = lambda n: dt.datetime(2026, 1, n, 12, tzinfo=UTC)
+    changed = [(*bar("AAA", 19, 30), day(3)), (*bar("BBB", 18, 40), day(4)), (*bar("AAA", 18, 50), day(5))]
+    names = [n for n, _ in schema.RAW_BARS]
+    revs = spark.createDataFrame([dict(zip([*names, "revised_at"], r, strict=True)) for r in changed], schema.struct_type([*schema.RAW_BARS, ("revised_at", "timestamp")]))
+
+    def summary(raw, run_ts):
+        return history.summary_source(models.build(raw, run_ts).summary)
+
+    def replay(name, fresh=True):
+        wh = pipeline.Warehouse.of(spark, name, root=str(tmp_path / "wh"))
+        rows = pipeline.replay_revision_days(wh, bars, revs, RUN, summary, fresh=fresh)
+        return sorted((r.symbol, r.valid_from, r.latest_close) for r in rows.collect())
+
+    whole, advance, calls = replay("whole"), pipeline.advance_history, []
+    assert len(whole) == 5
+
+    def failing(*args):
+        calls.append(args)
+        return advance(*args) if len(calls) < 3 else 1 / 0
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(pipeline, "advance_history", failing)
+        with pytest.raises(ZeroDivisionError):
+            replay("halted")
+    monkeypatch.setattr(pipeline, "advance_history", lambda *args: calls.append(args) or advance(*args))
+    assert replay("halted", fresh=False) == whole
+    assert len(calls) == 3 + 2
