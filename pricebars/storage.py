@@ -11,8 +11,8 @@ that folder to the next version number.  A folder rename is a single
 metadata operation on HDFS and on local file systems, so a reader either sees
 the previous version or the new one, never a half-written table; a failed
 write leaves the previous version readable.  The current version is the
-highest committed number.  Old versions stay in place (they are the table's
-own history and what a reader that started earlier is still reading).
+highest committed number.  Old versions stay in place for readers that started
+earlier, until ``Table.expire`` removes those that this process wrote.
 
 All file-system calls go through Hadoop's ``FileSystem`` of the session, so
 the same code works on a local folder or a cluster file system.
@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 VERSION = re.compile(r"v(\d{8})")
 
+#: Version folders that this process committed and has not removed.
+_committed: set[str] = set()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; an error when it is unset.
@@ -70,16 +73,49 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def write_pending(df: DataFrame, folder: str) -> str:
+    """Write ``df`` to a fresh ``_tmp-`` folder in ``folder``; when that fails,
+    remove what was written."""
+    tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(tmp)
+    except Exception:
+        fs, p = _path(df.sparkSession, tmp)
+        fs.delete(p, True)
+        raise
+    return tmp
+
+
+def _move(spark: SparkSession, pending: str, target: str) -> bool:
+    """Rename ``pending`` to ``target``; False when ``target`` exists.
+
+    Some file systems move a folder into an existing target and call that a
+    success.  This happens when another writer creates the target between the
+    check and the rename; the folder is then taken out again.
+    """
+    fs, src = _path(spark, pending)
+    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(dst):
+        return False
+    moved = fs.rename(src, dst)
+    inside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, src.getName())
+    if moved and fs.exists(inside):
+        fs.rename(inside, src)
+        return False
+    if not moved and not fs.exists(dst):
+        raise OSError(f"cannot rename {pending} to {target}")
+    return moved
+
+
 def commit_folder(spark: SparkSession, pending: str, target: str) -> bool:
     """Rename a finished folder to ``target`` unless ``target`` exists.
 
     Returns False, and removes ``pending`` (a folder the caller just wrote),
     when another attempt committed ``target`` first.
     """
-    fs, src = _path(spark, pending)
-    dst = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-    if not fs.exists(dst) and fs.rename(src, dst):
+    if _move(spark, pending, target):
         return True
+    fs, src = _path(spark, pending)
     fs.delete(src, True)
     return False
 
@@ -151,19 +187,6 @@ class Table:
         """The current version, or ``empty`` when the table has none yet."""
         return empty if self.current_version() is None else self.read()
 
-    def _write_pending(self, df: DataFrame, sort_within: list[str] | None) -> str:
-        """Write ``df`` to a fresh ``_tmp-`` folder; remove it again on failure."""
-        tmp = f"{self.path}/_tmp-{uuid.uuid4().hex}"
-        out = df.sortWithinPartitions(*sort_within) if sort_within else df
-        try:
-            out.write.mode("errorifexists").parquet(tmp)
-        except Exception:
-            fs, p = _path(self.spark, tmp)
-            if fs.exists(p):
-                fs.delete(p, True)
-            raise
-        return tmp
-
     def replace(self, df: DataFrame, sort_within: list[str] | None = None) -> int:
         """Write ``df`` as the next version and switch to it atomically.
 
@@ -171,13 +194,12 @@ class Table:
         partial folder of this attempt is removed and the previous version
         stays current.
         """
-        fs, src = _path(self.spark, self._write_pending(df, sort_within))
-        jvm = self.spark.sparkContext._jvm
-        while True:
-            nxt = (self.current_version() or 0) + 1
-            dst = jvm.org.apache.hadoop.fs.Path(self.version_path(nxt))
-            if not fs.exists(dst) and fs.rename(src, dst):
-                return nxt
+        pending = write_pending(df.sortWithinPartitions(*sort_within) if sort_within else df, self.path)
+        version = (self.current_version() or 0) + 1
+        while not _move(self.spark, pending, self.version_path(version)):
+            version += 1
+        _committed.add(self.version_path(version))
+        return version
 
     def latest_at_most(self, version: int) -> int | None:
         """The highest committed version not above ``version``."""
@@ -193,7 +215,32 @@ class Table:
         """
         if self.latest_at_most(version) == version:
             return False
-        return commit_folder(self.spark, self._write_pending(df, sort_within), self.version_path(version))
+        pending = write_pending(df.sortWithinPartitions(*sort_within) if sort_within else df, self.path)
+        done = commit_folder(self.spark, pending, self.version_path(version))
+        if done:
+            _committed.add(self.version_path(version))
+        return done
+
+    def expire(self, keep: int = 1) -> list[int]:
+        """Remove all but the newest ``keep`` versions; returns the removed numbers.
+
+        Only versions that this process committed are removed, oldest first,
+        so older ones of earlier runs stay.  A version stops being readable
+        before its files go.  After a stop halfway the current version is
+        untouched and another call removes the rest.
+        """
+        if keep < 1:
+            raise ValueError("the current version cannot be removed")
+        kept, removed = self.versions()[-keep:], []
+        for version in range(kept[0] if kept else 0):
+            path = self.version_path(version)
+            if path in _committed:
+                fs, folder = _path(self.spark, path)
+                fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"), False)
+                fs.delete(folder, True)
+                _committed.discard(path)
+                removed.append(version)
+        return removed
 
     def replace_and_read(self, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
         """``replace`` then read back exactly the version just committed."""

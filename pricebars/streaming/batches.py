@@ -15,8 +15,6 @@ every write safe to repeat when Spark runs a batch again after a restart.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -51,6 +49,11 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
             spark.conf.set(ROCKSDB_CHANGELOG, "true")
 
 
+#: Versions of a stream's table that stay: the current one, and the one before
+#: for readers that opened it while a batch ran.
+KEPT_VERSIONS = 2
+
+
 class BatchLog:
     """An append-only Parquet table with one ``batch=<id>`` folder per micro-batch."""
 
@@ -69,9 +72,8 @@ class BatchLog:
         """Write the rows of one micro-batch, once; False when already committed."""
         if self.committed(batch_id):
             return False
-        tmp = f"{self.path}/_tmp-{uuid.uuid4().hex}"
-        schema.conform(df, self.columns).write.mode("errorifexists").parquet(tmp)
-        return storage.commit_folder(self.spark, tmp, self.batch_path(batch_id))
+        pending = storage.write_pending(schema.conform(df, self.columns), self.path)
+        return storage.commit_folder(self.spark, pending, self.batch_path(batch_id))
 
     def read(self) -> DataFrame:
         """All committed rows (empty, with the declared columns, before any batch)."""

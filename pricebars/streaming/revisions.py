@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricebars import schema, storage
 from pricebars.operators import revisions as rev_ops
+from pricebars.streaming import batches
 
 KEY = rev_ops.KEY
 STORED = schema.RAW_BARS + [("revised_at", "timestamp")]
@@ -66,6 +67,7 @@ class RevisionUpsert:
         if prev == version:
             return
         self.table.replace_at(merge(self.table.read(prev), revisions), version, sort_within=KEY)
+        self.table.expire(batches.KEPT_VERSIONS)
 
     def raw_bars(self) -> DataFrame:
         return schema.conform(self.table.read(), schema.RAW_BARS)

@@ -96,6 +96,29 @@ def test_replace_at_commits_a_version_once(spark, tmp_path):
     assert table.latest_at_most(4) is None and table.latest_at_most(9) == 5
 
 
+def test_expire_removes_superseded_versions_of_this_process_only(spark, tmp_path):
+    table = storage.Table(spark, str(tmp_path), "t")
+    spark.range(1).write.parquet(table.version_path(1))  # as an earlier process left it
+    for n in (2, 3, 4):
+        table.replace(spark.range(n))
+    assert table.expire(keep=2) == [2]
+    assert table.versions() == [1, 3, 4]
+    assert table.expire() == [3]
+    assert table.expire() == []
+    assert table.read().count() == 4
+    with pytest.raises(ValueError):
+        table.expire(keep=0)
+
+
+def test_version_taken_by_another_writer_is_not_overwritten(spark, tmp_path):
+    table = storage.Table(spark, str(tmp_path), "t")
+    pending = storage.write_pending(spark.range(3), table.path)
+    spark.range(5).write.parquet(table.version_path(1))
+    assert not storage.commit_folder(spark, pending, table.version_path(1))
+    assert table.read().count() == 5
+    assert not [n for n in storage.list_names(spark, table.path) if n.startswith("_tmp-")]
+
+
 def test_layer_namespace():
     assert pipeline.layer_namespace(None) == pipeline.DEFAULT_NAMESPACE
     assert pipeline.layer_namespace("   ") == pipeline.DEFAULT_NAMESPACE

@@ -202,3 +202,42 @@ def test_indicators_after_a_bar_inside_the_history_equal_a_full_recompute(spark,
     raw = schema.conform(tick_ops.daily_bars(ticks), schema.RAW_BARS)
     want = ind_ops.with_indicators(staging.stage(raw))
     assert sorted(map(tuple, job.indicators().collect())) == sorted(map(tuple, want.collect()))
+
+
+def daily_trades(symbol, first_id, days, price):
+    """One made-up trade a day."""
+    return [(first_id + d, symbol, at(D1, 24 * d + 10), float(price(d)), 10 + d % 7, "X", at(D1, 24 * d + 10.1)) for d in days]
+
+
+def test_summary_after_several_batches_equals_one_over_all_bars(spark, tmp_path):
+    from pricebars.operators import fact, indicators, marts, staging
+    from pricebars.operators import ticks as tick_ops
+
+    aaa = daily_trades("AAA", 0, range(25), lambda d: 100 + (d * 37) % 11)
+    bbb = daily_trades("BBB", 100, range(16), lambda d: 50 + (d * 13) % 5)
+    short = daily_trades("CCC", 200, range(5), lambda d: 7)  # too few days for a summary
+    landing = str(tmp_path / "landing")
+    for part in (aaa[:15] + bbb, aaa[20:] + short, aaa[15:20]):
+        land(spark, landing, part, schema.TICKS)
+    job = trades.TradeBars(spark, str(tmp_path / "job"), with_summary=True)
+    run(job, spark, landing, schema.TICKS)
+    raw = schema.conform(tick_ops.daily_bars(spark.createDataFrame(aaa + bbb + short, schema.struct_type(schema.TICKS))), schema.RAW_BARS)
+    want = marts.stock_summary(fact.fact_prices(indicators.with_indicators(staging.stage(raw))))
+    got = job.summary().collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
+    assert {r.symbol for r in got} == {"AAA", "BBB"}
+    assert len(job.bar_state.versions()) == batches.KEPT_VERSIONS
+
+
+def test_daily_history_gives_a_day_cut_by_a_delivery_a_new_version(spark, tmp_path):
+    rows = daily_trades("AAA", 0, range(15), lambda d: 100 + d)
+    after = (50, "AAA", at(D1, 24 * 14 + 15), 90.0, 5, "X", at(D1, 24 * 14 + 15.1))  # moves the close of the last day
+    landing = str(tmp_path / "landing")
+    job = trades.DailyHistory(spark, str(tmp_path / "job"))
+    times = [at(D1, 24 * 14 + 12), at(D1, 24 * 20), at(D1, 24 * 21)]
+    for part, moment in zip((rows, [after], []), times, strict=True):
+        land(spark, landing, part, schema.TICKS)
+        job.advance(batches.read_files(spark, landing, schema.TICKS), moment)
+    utc = lambda t: t and t.astimezone(UTC)
+    got = [(r.date.day, int(r.close), utc(r.valid_from), utc(r.valid_to)) for r in job.rows().orderBy("date", "valid_from").collect()]
+    assert got == [(16, 113, times[0], None), (17, 114, times[0], times[1]), (17, 90, times[1], None)]
