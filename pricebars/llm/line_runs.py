@@ -7,11 +7,15 @@ first 2h.  Suffixes of equal rank share a common prefix of at least h lines.
 A suffix whose prefix is unique cannot begin a repeated run and is dropped, so
 the rounds shrink quickly.
 
-A run matters once it has 50 words.  The shortest such run at a line has some
+A run matters once it has 50 words.  For every line, the shortest such run that
+starts there and the shortest that ends there are compared.  Each has some
 length n with h <= n < 2h, and two overlapping ranks name it exactly: the one
 at its start and the one h lines before its end.  Among equal runs the first
 in order of document id and line stays; in all others the lines are deleted.
-Longer repeats are the union of these runs.
+
+These runs cover every longer repeat to its last line: a line with 50 words of
+the repeat up to it ends such a run, and the run that starts with the repeat
+holds all lines before that.
 """
 
 from __future__ import annotations
@@ -31,8 +35,9 @@ MIN_WORDS = 50
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """Rows (id, text_hash, at, rank, need) for every line with a word:
-    ``need`` lines from there on have ``min_words`` words, 0 if too few follow."""
+    """Rows (id, text_hash, at, rank, needs) for every line with a word.
+    ``needs`` has the lengths in lines of the runs from there on that have
+    ``min_words`` words, but not without their first or not without their last line."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,22 +46,26 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataF
                 if not lines:
                     continue
                 total = np.cumsum([len(x.split()) for x in lines])
+                before = np.concatenate([[0], total[:-1]])
                 at = np.arange(len(lines))
-                need = np.searchsorted(total, np.concatenate([[0], total[:-1]]) + min_words) - at + 1
-                need[at + need > len(lines)] = 0
+                end = np.searchsorted(total, before + min_words)
+                start = np.searchsorted(before, total - min_words, side="right") - 1
+                runs = np.concatenate([np.stack([at, end])[:, end < len(lines)], np.stack([start, at])[:, start >= 0]], axis=1)
+                first, last = np.unique(runs, axis=1)
+                needs = pa.ListArray.from_arrays(pa.array(np.searchsorted(first, np.arange(len(lines) + 1)), pa.int32()), pa.array(last - first + 1, pa.int64()))
                 ranks = np.fromiter(map(xxhash.xxh64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(lines), i.as_py())), pa.array(np.full(len(lines), mark.as_py())), pa.array(at), pa.array(ranks), pa.array(need)],
-                    ["id", "text_hash", "at", "rank", "need"])
+                    [pa.array(np.full(len(lines), i.as_py())), pa.array(np.full(len(lines), mark.as_py())), pa.array(at), pa.array(ranks), needs],
+                    ["id", "text_hash", "at", "rank", "needs"])
 
     return docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.col(text_col).cast("string").alias("text"), F.xxhash64(text_col).alias("text_hash")).mapInArrow(
-        run, "id long, text_hash long, at long, rank long, need long")
+        run, "id long, text_hash long, at long, rank long, needs array<long>")
 
 
-def _pairs(suffixes: DataFrame, ahead: F.Column) -> DataFrame:
-    """Suffixes with the rank ``ahead`` lines further down in ``next``."""
+def _pairs(starts: DataFrame, suffixes: DataFrame, ahead: F.Column) -> DataFrame:
+    """``starts`` with the rank of the suffix ``ahead`` lines further down in ``next``."""
     other = suffixes.select("id", "text_hash", F.col("at").alias("to"), F.col("rank").alias("next"))
-    return suffixes.withColumn("to", F.col("at") + ahead).join(other, ["id", "text_hash", "to"]).drop("to")
+    return starts.withColumn("to", F.col("at") + ahead).join(other, ["id", "text_hash", "to"]).drop("to")
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -69,19 +78,20 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     now, size, found = stored(lines.join(small_side(stored(often)), "rank")), 1, []
     release(lines)
     while True:
-        due = stored(_pairs(now, F.col("need") - size).filter(F.col("need").between(size, 2 * size - 1)))
+        runs = now.select(*keys, "at", "rank", F.explode("needs").alias("need")).filter(F.col("need").between(size, 2 * size - 1))
+        due = stored(_pairs(runs, now, F.col("need") - size))
         place = F.struct("id", "text_hash", "at")
         first = due.groupBy("need", "rank", "next").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
         # The same id read twice is one document: its rows do not delete each other's lines.
         later = (F.col("id") > F.col("first.id")) | ((F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") > F.col("first.at")))
         found.append(stored(due.join(small_side(stored(first)), ["need", "rank", "next"]).filter(later).select(*keys, "at", "need")))
         release(due)
-        if not now.filter(F.col("need") >= 2 * size).limit(1).count():
+        if not now.filter(F.array_max("needs") >= 2 * size).limit(1).count():
             break
-        pairs = stored(_pairs(now, F.lit(size)))
+        pairs = stored(_pairs(now, now, F.lit(size)))
         names = pairs.groupBy("rank", "next").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").orderBy("rank", "next")
         names = stored(names.select("rank", "next", F.monotonically_increasing_id().alias("name")))
-        after = stored(pairs.join(names, ["rank", "next"]).select(*keys, "at", F.col("name").alias("rank"), "need"))
+        after = stored(pairs.join(names, ["rank", "next"]).select(*keys, "at", F.col("name").alias("rank"), "needs"))
         for old in (now, pairs, names):
             release(old)
         now, size = after, 2 * size
