@@ -1,10 +1,12 @@
 """Packing of documents into training sequences of several permitted sizes.
 
-Best fit: pieces are placed from the longest to the shortest, each into the
-open sequence that it fills best.  When none has room, a new one is opened in
-the size with the least cost for each character it can be expected to hold,
-given what is still to be placed.  At the end every sequence shrinks to the
-smallest permitted size that holds its contents.  Documents are dealt into
+Best fit: a sequence begins with the longest piece still to be placed and takes
+the piece that fits its room best until none does.  This is tried in every
+permitted size, and the one with the least cost for each character that it
+really holds is kept, shrunk to the smallest size that holds its contents.
+Small sequences use up the short pieces that fill gaps, which can make later
+ones dear.  So the whole packing is also made without the smaller sizes to
+begin with, and the cheapest packing counts.  Documents are dealt into
 shards of bounded size that are packed independently, which costs at most a
 few part-filled sequences each.
 """
@@ -35,34 +37,50 @@ def cost(size: int, sizes: Iterable[int] = SIZES) -> float:
     return size * (1 + ATTENTION * size / max(sizes))
 
 
+def _filled(lengths: list[int], sizes: tuple[int, ...], least: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Sequences filled one after another, each opened with at least ``least``
+    characters: for each length its sequence and offset, and the size of each
+    sequence."""
+    waiting: defaultdict[int, list[int]] = defaultdict(list)
+    for i, length in enumerate(lengths):
+        waiting[length].append(i)
+    present = 0  # bit n is set if some piece of length n waits
+    for length in waiting:
+        present |= 1 << length
+    placed, filled = [(0, 0)] * len(lengths), []
+    while present:
+        longest, best = present.bit_length() - 1, None
+        for size in sizes:
+            if size < max(longest, least):
+                continue
+            room, rest, taken = size, present, []
+            while rest := rest & ((2 << room) - 1):
+                length = rest.bit_length() - 1
+                n = min(len(waiting[length]), room // length) if length else len(waiting[0])
+                taken.append((length, n))
+                room -= n * length
+                rest ^= 1 << length
+            held = size - room
+            price = cost(sizes[bisect_left(sizes, held)], sizes) / max(1, held)
+            if best is None or price < best[0]:
+                best = price, held, taken
+        _, held, taken = best
+        offset = 0
+        for length, n in taken:
+            for _ in range(n):
+                placed[waiting[length].pop()] = (len(filled), offset)
+                offset += length
+            if not waiting[length]:
+                present ^= 1 << length
+        filled.append(sizes[bisect_left(sizes, held)])
+    return placed, filled
+
+
 def best_fit(lengths: list[int], sizes: tuple[int, ...] = SIZES) -> tuple[list[tuple[int, int]], list[int]]:
     """For each length its sequence and offset, and the size of each sequence.
     No length may exceed the largest size."""
     sizes = tuple(sorted(sizes))
-    order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    left = sum(lengths)
-    by_room: defaultdict[int, list[int]] = defaultdict(list)
-    rooms = 0  # bit n is set if some sequence has room for exactly n
-    placed, filled = [(0, 0)] * len(lengths), []
-    for i in order:
-        length = lengths[i]
-        fits = rooms >> length
-        if fits:
-            room = length + (fits & -fits).bit_length() - 1
-            at = by_room[room].pop()
-            if not by_room[room]:
-                rooms ^= 1 << room
-        else:
-            size = min((s for s in sizes if s >= length), key=lambda s: cost(s, sizes) / max(1, min(s, left)))
-            at, room = len(filled), size
-            filled.append(0)
-        placed[i] = (at, filled[at])
-        filled[at] += length
-        left -= length
-        room -= length
-        by_room[room].append(at)
-        rooms |= 1 << room
-    return placed, [sizes[bisect_left(sizes, n)] for n in filled]
+    return min((_filled(lengths, sizes, least) for least in sizes), key=lambda plan: sum(cost(s, sizes) for s in plan[1]))
 
 
 def pack(docs: DataFrame, id_col: str = "doc_id", length_col: str = "length", sizes: tuple[int, ...] = SIZES) -> DataFrame:

@@ -39,5 +39,13 @@ def test_little_room_is_left():
     assert sum(lengths) > 0.98 * sum(sizes)
 
 
+def test_many_equal_lengths_get_larger_sequences():
+    chance = random.Random(31)
+    mixed = [1100] * 1700 + [min(16_384, int(chance.lognormvariate(6, 1.5))) for _ in range(3300)]
+    for lengths, share in (([1100] * 3000, 0.93), (mixed, 0.97)):
+        _, sizes = packing.best_fit(lengths)
+        assert sum(lengths) > share * sum(sizes)
+
+
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, length long")).collect() == []
