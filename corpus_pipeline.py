@@ -3,6 +3,8 @@
 ``run`` reads ``documents`` and writes what each stage keeps to the session's
 shared checkpoint folder before the next one starts, so a lost executor costs
 at most the running stage.  The last stage returns packed training sequences.
+Ids of documents may be null or repeated: stages tell rows apart by a number of
+their own.
 """
 
 from __future__ import annotations
@@ -14,9 +16,20 @@ from pricebars.llm import decontaminate, line_runs, near_copies, packing, toxici
 from pricebars.llm.tables import small_side, stored
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose doc_id is not in ``ids``."""
-    return docs.join(small_side(stored(ids.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
+#: Column with the number of a row.
+ROW = "row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``ROW``, written so that it stays
+    the same.  Numbers rise with doc_id; null ids come last."""
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return stored(in_order.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The numbered documents that are not in ``rows``, without their numbers."""
+    return docs.join(small_side(stored(rows.select(ROW))), ROW, "left_anti").drop(ROW)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,25 +40,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without runs of lines that stand in an earlier one."""
-    return line_runs.without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return line_runs.without_repeated_lines(_numbered(docs), ROW).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    return _without(docs, near_copies.near_copy_groups(docs).filter("doc_id > component_id"))
+    rows = _numbered(docs)
+    return _without(rows, near_copies.near_copy_groups(rows, ROW).filter(F.col(ROW) > F.col("component_id")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages make up less than a twentieth of."""
-    found = decontaminate.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.filter(decontaminate.is_contaminated()))
+    rows = _numbered(docs)
+    found = decontaminate.contamination(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), ROW)
+    return _without(rows, found.filter(decontaminate.is_contaminated()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their text and place in a sequence."""
-    pieces = packing.pack(docs.select("doc_id", F.length("text").alias("length")))
+    rows = _numbered(docs.select("doc_id", "text"))
+    pieces = packing.pack(rows.select(ROW, F.length("text").alias("length")), ROW)
     text = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
-    return pieces.join(docs.select("doc_id", "text"), "doc_id").withColumn("text", text)
+    return pieces.join(rows, ROW).withColumn("text", text).select("doc_id", *pieces.drop(ROW).columns, "text")
 
 
 STAGES = [
