@@ -157,6 +157,13 @@ def learn_weights(ratios: list[tuple[int, float, int]], rounds: int = 50) -> dic
     return weights
 
 
+def weight_table(weights: dict[int, float]) -> np.ndarray:
+    """The weight for every bucket.  One that nothing was learned for gets that
+    of the nearest learned bucket; contexts never seen (bucket 0) have none."""
+    learned = sorted(weights.keys() - {0})
+    return np.array([weights[min(learned, key=lambda b: abs(b - i))] if i and learned else 0.0 for i in range(65)])
+
+
 def _ratios(batches: Iterator[pa.RecordBatch], n: int, distinct: int) -> Iterator[pa.RecordBatch]:
     """Rows (bucket, step, n): deleted tokens by bucket and logarithm of the ratio."""
     for row in _rows(batches):
@@ -190,8 +197,7 @@ def score_texts(docs: DataFrame, learn: F.Column, id_col: str = "doc_id", text_c
 
     apart = _with_totals(blocks.filter(F.col("part") == DELETED), totals.filter(F.col("part") == DELETED), "kept")
     ratios = apart.mapInArrow(lambda x: _ratios(x, kept, distinct), "bucket long, step long, n long").groupBy("bucket", "step").agg(F.sum("n").alias("n"))
-    weights = learn_weights([(r["bucket"], 2.0 ** (r["step"] * RATIO_STEP), r["n"]) for r in ratios.collect()])
-    weight = np.array([weights.get(i, 0.0) * (i > 0) for i in range(65)])
+    weight = weight_table(learn_weights([(r["bucket"], 2.0 ** (r["step"] * RATIO_STEP), r["n"]) for r in ratios.collect()]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):

@@ -57,6 +57,12 @@ def test_weights_maximise_the_likelihood():
     assert weights[2] < 1e-6
 
 
+def test_buckets_without_deleted_tokens_take_the_nearest_weight():
+    weight = language_model.weight_table({0: 0.5, 3: 0.2, 6: 0.8})
+    assert list(weight[:8]) == [0, 0.2, 0.2, 0.2, 0.2, 0.8, 0.8, 0.8] and set(weight[8:]) == {0.8}
+    assert not language_model.weight_table({}).any()
+
+
 def test_nothing_to_learn_from_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     got = {r.doc_id: r for r in language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()}
