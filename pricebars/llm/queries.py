@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.llm import decontaminate, host_quality, language_model, line_runs, near_copies, packing, passages, secret_scan, toxicity
+from pricebars.llm import decontaminate, fill_in_middle, host_quality, inner_products, language_model, line_runs, near_copies, packing, passages, periodic_runs, secret_scan, toxicity
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -79,3 +79,26 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document left once passages seen earlier are removed."""
     kept = passages.without_repeated_passages(_table(spark, base, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, base: str) -> DataFrame:
+    """How every document is rearranged for fill-in-the-middle training."""
+    made = fill_in_middle.rearranged(_table(spark, base, "documents"))
+    return made.select("doc_id", F.col("n_chars").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def periodic_texts(docs: DataFrame) -> DataFrame:
+    """The runs of repeated words in every document of ``docs``, the one with the
+    most periods, and what is left when each run keeps its first period."""
+    found = periodic_runs.periodic_runs(docs).withColumn("top", periodic_runs.longest_repeat(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *(r[f].cast("string") for f in ("start", "length", "period"))))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """For every fiftieth vector the five others with the greatest inner products."""
+    rows = _table(spark, base, "embeddings").select("vec_id", inner_products.whole(F.col("embedding")).alias("vector"))
+    return inner_products.top_products(rows.filter("vec_id % 50 = 0"), rows)
