@@ -47,18 +47,24 @@ def _problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
     return wrong.filter("problem is not null").unionByName(missing).groupBy(*KEY).agg(F.sort_array(F.collect_set("problem")).alias("problems"))
 
 
+def _silent_tools(schemas: DataFrame) -> DataFrame:
+    """Names of the tools that give no result."""
+    return small_side(stored(schemas.groupBy("name").agg(F.bool_or(F.coalesce("answers", F.lit(True))).alias("answers")).filter("not answers").select("name", F.lit(True).alias("silent"))))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """Rows (position, conv_id, call_id, depth, valid, problems, json), one for
     each call, in an order in which every call follows those it builds on.
 
     ``calls`` has conv_id, call_id, parent_id, turn, name and arguments (JSON
     text); ``results`` conv_id, call_id, turn and content; ``schemas`` a row
-    (name, parameter, type, required) for each parameter of a tool.  Of calls
-    or results with the same identifier the first by turn counts.  Calls
+    (name, parameter, type, required, answers) for each parameter of a tool;
+    ``answers`` is false for tools that give no result.  Of calls or results
+    with the same identifier the first by turn counts.  Calls
     without an identifier cannot be linked and are left out.  Problems name
     arguments that are no JSON object or break the schema, a parent that does
     not exist, calls that build on each other in a circle (depth null, placed
-    last), and calls without a result.  ``json`` has its keys sorted at every
+    last), and calls without a result that is due.  ``json`` has its keys sorted at every
     level and no white space; arguments that do not parse are null in it.
     ``position`` rises with the order but is not dense.
     """
@@ -66,11 +72,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     calls = stored(calls.groupBy(*KEY).agg(F.min("c").alias("c")).select(*KEY, "c.*"))
     first = results.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("r")).select(*KEY, F.col("r.content").alias("result"), F.lit(True).alias("answered"))
     ids = calls.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("has_parent"))
-    linked = calls.join(first, KEY, "left").join(ids, ["conv_id", "parent_id"], "left").join(_depths(calls), KEY).join(_problems(calls, schemas), KEY, "left")
+    linked = calls.join(first, KEY, "left").join(ids, ["conv_id", "parent_id"], "left").join(_depths(calls), KEY).join(_problems(calls, schemas), KEY, "left").join(_silent_tools(schemas), "name", "left")
     parsed = F.try_parse_json("arguments")
     is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
     own = F.array_compact(F.array(
-        F.when(~is_object, "arguments"), F.when(F.col("answered").isNull(), "no result"), F.when(F.col("depth").isNull(), "circle"),
+        F.when(~is_object, "arguments"), F.when(F.coalesce("answered", "silent").isNull(), "no result"), F.when(F.col("depth").isNull(), "circle"),
         F.when(F.col("parent_id").isNotNull() & F.col("has_parent").isNull(), "no parent")))
     problems = F.concat(own, F.coalesce("problems", F.array().cast("array<string>")))
     record = F.to_json(F.struct(F.when(is_object, parsed).alias("arguments"), F.col("call_id").alias("id"), "name", "result"), {"ignoreNullFields": "false"})

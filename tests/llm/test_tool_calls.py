@@ -5,11 +5,12 @@ import json
 from pricebars.llm.tool_calls import link_tool_calls
 
 CALLS = "conv_id long, call_id string, parent_id string, turn long, name string, arguments string, result string"
-SCHEMAS = [("find", "q", "string", True), ("find", "n", "integer", False), ("find", "n", "integer", False), ("sum", "of", "array", True), ("sum", "exact", "boolean", False)]
+SCHEMAS = [("find", "q", "string", True, True), ("find", "n", "integer", False, None), ("find", "n", "integer", False, None), ("sum", "of", "array", True, True), ("sum", "exact", "boolean", False, True),
+           ("note", "q", "string", True, False)]
 
 
 def link(spark, calls, results):
-    schemas = spark.createDataFrame(SCHEMAS, "name string, parameter string, type string, required boolean")
+    schemas = spark.createDataFrame(SCHEMAS, "name string, parameter string, type string, required boolean, answers boolean")
     rows = link_tool_calls(spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), schemas).collect()
     return {(r.conv_id, r.call_id): r for r in rows}
 
@@ -37,6 +38,11 @@ def test_linking_validation_and_order(spark):
     assert json.loads(got[1, "a"].json)["result"] == "first" and json.loads(got[2, "a"].json)["arguments"] is None
 
 
+def test_a_tool_without_results(spark):
+    got = link(spark, [(1, "a", None, 1, "note", '{"q": "x"}', None), (1, "b", None, 1, "find", '{"q": "x"}', None)], [])
+    assert got[1, "a"].valid and got[1, "b"].problems == ["no result"]
+
+
 def test_a_long_chain(spark):
     calls = [(1, str(i), str(i - 1) if i else None, 0, "find", '{"q": ""}', None) for i in range(300)]
     got = link(spark, calls, [(1, str(i), 0, "") for i in range(300)])
