@@ -82,6 +82,38 @@ def whole_mean(total: Column, count: Column) -> Column:
     return F.round(total.cast("decimal(38,0)") / count.cast("decimal(20,0)"), 0).cast("double")
 
 
+def in_units(value: Column, digits: int) -> Column:
+    """A decimal with ``digits`` decimals as a whole number of its last digit."""
+    return (value * F.lit(10**digits).cast("decimal(5,0)")).cast("bigint")
+
+
+def square(units: Column) -> Column:
+    """The exact square of a whole number."""
+    wide = units.cast("decimal(18,0)")
+    return wide * wide
+
+
+def stddev(count: Column, total: Column, squares: Column, digits: int) -> Column:
+    """Sample standard deviation rounded half away from zero to 2 decimals, from
+    the count, sum and sum of squares of values in units of their last digit.
+
+    With s the deviation, (2s)^2 n (n - 1) is a whole number of squared units.
+    A root in doubles only guesses the rounded value; comparing squares with
+    those of the two nearest ties settles it.  NULL for fewer than two values.
+    """
+    n = count.cast("decimal(10,0)")
+    pairs = n * (n - F.lit(1).cast("decimal(1,0)"))
+    spread = n * squares - square(total)
+    root = F.sqrt(spread.cast("double") / F.nullif(pairs.cast("double"), F.lit(0.0)))
+    guess = F.round(root / 10 ** (digits - 2)).cast("bigint")
+    doubled = spread * F.lit(4).cast("decimal(1,0)")
+    tie = lambda value: square(2 * value + 1) * pairs * F.lit(10 ** (2 * digits - 4)).cast("decimal(5,0)")
+    up = F.when(doubled >= tie(guess), 1).otherwise(0)
+    down = F.when((guess > 0) & (doubled < tie(guess - 1)), 1).otherwise(0)
+    cents = (guess + up - down).cast("decimal(18,0)")
+    return F.when(count > 1, cents / F.lit(100).cast("decimal(3,0)")).cast(DEC2)
+
+
 def rsi(gain_sum: Column, loss_sum: Column) -> Column:
     """Relative strength index from frame sums of gains and losses.
 

@@ -55,6 +55,7 @@ def with_indicators(staged: DataFrame) -> DataFrame:
         {
             "gain": F.when(c("price_change") > 0, c("price_change")).otherwise(F.lit(0)),
             "loss": F.when(c("price_change") < 0, -c("price_change")).otherwise(F.lit(0)),
+            "units": prices.in_units(c("close"), 4),
         }
     )
     rolled = changes.withColumns(
@@ -64,7 +65,9 @@ def with_indicators(staged: DataFrame) -> DataFrame:
             "sma_14": _mean("close", 14).cast(schema.DEC2),
             "sma_30": _mean("close", 30).cast(schema.DEC2),
             "volume_sma_14": prices.whole_mean(F.sum("volume").over(w14), F.count("volume").over(w14)),
-            "volatility_14": F.round(F.stddev_samp("close").over(w14), 2).cast(schema.DEC2),
+            "n_units": F.count("units").over(w14),
+            "sum_units": F.sum("units").over(w14),
+            "sum_squares": F.sum(prices.square(c("units"))).over(w14),
             "high_14": F.max("high").over(w14),
             "low_14": F.min("low").over(w14),
             "rsi_14": prices.rsi(F.sum("gain").over(w14), F.sum("loss").over(w14)),
@@ -73,6 +76,7 @@ def with_indicators(staged: DataFrame) -> DataFrame:
     )
     out = rolled.withColumns(
         {
+            "volatility_14": prices.stddev(c("n_units"), c("sum_units"), c("sum_squares"), 4),
             "price_vs_sma_14": prices.price_vs_sma(c("close"), c("sma_14")),
             "volume_signal": prices.volume_signal(c("volume"), c("volume_sma_14")),
             "indicators_valid": c("row_num") >= 14,

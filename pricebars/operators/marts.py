@@ -33,6 +33,16 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("bigint")
 
 
+def _spread(column: str, digits: int) -> list[Column]:
+    """What the standard deviation of a column is worked out from."""
+    units = prices.in_units(F.col(column), digits)
+    return [F.count(column).alias(f"n_{column}"), F.sum(units).alias(f"sum_{column}"), F.sum(prices.square(units)).alias(f"squares_{column}")]
+
+
+def _stddev(column: str, digits: int) -> Column:
+    return prices.stddev(F.col(f"n_{column}"), F.col(f"sum_{column}"), F.col(f"squares_{column}"), digits)
+
+
 def latest_values(valid: DataFrame) -> DataFrame:
     """Latest close, RSI, 14-bar mean and RSI signal per symbol."""
     return valid.groupBy("symbol").agg(
@@ -63,12 +73,12 @@ def stock_summary(fact: DataFrame, run_ts: dt.datetime | str = DEFAULT_RUN_TS) -
             F.round(F.min("low"), 2).alias("period_low"),
             F.round(F.max("high"), 2).alias("period_high"),
             prices.exact_mean(F.sum("close"), F.count("close"), 2).alias("avg_close"),
-            F.round(F.stddev_samp("close"), 2).alias("price_stddev"),
+            *_spread("close", 4),
             prices.whole_mean(F.sum("volume"), F.count("volume")).alias("avg_volume"),
             F.max("volume").alias("max_volume"),
             F.min("volume").alias("min_volume"),
             prices.exact_mean(F.sum("pct_change"), F.count("pct_change"), 2).alias("avg_daily_return"),
-            F.round(F.stddev_samp("pct_change"), 2).alias("daily_return_stddev"),
+            *_spread("pct_change", 2),
             _count_if(c("price_direction") == "UP").alias("up_days"),
             _count_if(c("price_direction") == "DOWN").alias("down_days"),
             _count_if(c("price_direction") == "FLAT").alias("flat_days"),
@@ -79,6 +89,8 @@ def stock_summary(fact: DataFrame, run_ts: dt.datetime | str = DEFAULT_RUN_TS) -
         )
         .withColumns(
             {
+                "price_stddev": _stddev("close", 4),
+                "daily_return_stddev": _stddev("pct_change", 2),
                 "up_day_pct": prices.percent(c("up_days"), c("trading_days")),
                 "refreshed_at": run_timestamp(run_ts),
             }

@@ -6,12 +6,14 @@ All bars and trades are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.operators import analytics, fact, marts, staging, ticks
@@ -84,6 +86,41 @@ def histories() -> dict[str, list[dict]]:
     return out
 
 
+def exact_stddev(values: list[Fraction]) -> Decimal | None:
+    """Rounded half up to 2 decimals by trying whole cents against the exact variance."""
+    if len(values) < 2:
+        return None
+    mean = sum(values, Fraction(0)) / len(values)
+    var = sum((x - mean) ** 2 for x in values) / (len(values) - 1)
+    cents = math.isqrt(int(var * 40_000)) // 2
+    while Fraction(2 * cents + 1, 200) ** 2 <= var:
+        cents += 1
+    return Decimal(cents).scaleb(-2)
+
+
+def test_standard_deviations_round_ties_up(spark):
+    chance = random.Random(8)
+    series = {"TIE": ["1.000", "1.035", "1.070"], "ONE": ["5"], "FLAT": ["7.5"] * 20, "BIG": ["99999999.9999", "0.0001", "99999999.9999"]}
+    for i in range(150):  # 0, d and 2d deviate by exactly d, here half a cent off
+        step, start = Decimal(chance.randrange(1, 400) * 10 + 5).scaleb(-3), Decimal(chance.randrange(1, 900_000)).scaleb(-4)
+        series[f"T{i}"] = [start + k * step for k in chance.sample(range(3), 3)]
+        series[f"R{i}"] = [Decimal(chance.randrange(1, 99_999)).scaleb(-4) for _ in range(chance.randrange(2, 40))]
+    day = lambda i: dt.date(2025, 1, 1) + dt.timedelta(i)
+    rows = [(s, day(i), *([Decimal(x)] * 4), 1) for s, closes in series.items() for i, x in enumerate(closes)]
+    staged = staging.stage(spark.createDataFrame(rows, schema.struct_type(schema.RAW_BARS)))
+    built = ind_ops.with_indicators(staged)
+    got = {(r.symbol, r.date): r for r in built.collect()}
+    assert got["TIE", day(2)].volatility_14 == Decimal("0.04")
+    for s, closes in series.items():
+        for i in range(len(closes)):
+            assert got[s, day(i)].volatility_14 == exact_stddev([Fraction(Decimal(x)) for x in closes[max(0, i - 13) : i + 1]])
+    valid = fact.fact_prices(built.withColumn("indicators_valid", F.lit(True)), RUN)
+    for r in marts.stock_summary(valid, RUN).collect():
+        closes, returns = series[r.symbol], [got[r.symbol, day(i)].pct_change for i in range(1, len(series[r.symbol]))]
+        want = exact_stddev([Fraction(Decimal(x)) for x in closes]), exact_stddev([Fraction(x) for x in returns])
+        assert (r.price_stddev, r.daily_return_stddev) == tuple(None if x is None else float(x) for x in want)
+
+
 def test_fact_rows(built, histories):
     names = [c for c in histories["AAA"][0] if c in built.fact.columns]
     assert len(names) == 23
