@@ -73,6 +73,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller made."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)
+
+
 def write_pending(df: DataFrame, folder: str) -> str:
     """Write ``df`` to a fresh ``_tmp-`` folder in ``folder``; when that fails,
     remove what was written."""
@@ -80,8 +86,7 @@ def write_pending(df: DataFrame, folder: str) -> str:
     try:
         df.write.mode("errorifexists").parquet(tmp)
     except Exception:
-        fs, p = _path(df.sparkSession, tmp)
-        fs.delete(p, True)
+        remove(df.sparkSession, tmp)
         raise
     return tmp
 
@@ -108,15 +113,14 @@ def _move(spark: SparkSession, pending: str, target: str) -> bool:
 
 
 def commit_folder(spark: SparkSession, pending: str, target: str) -> bool:
-    """Rename a finished folder to ``target`` unless ``target`` exists.
+    """Rename a finished folder or file to ``target`` unless ``target`` exists.
 
     Returns False, and removes ``pending`` (a folder the caller just wrote),
     when another attempt committed ``target`` first.
     """
     if _move(spark, pending, target):
         return True
-    fs, src = _path(spark, pending)
-    fs.delete(src, True)
+    remove(spark, pending)
     return False
 
 
