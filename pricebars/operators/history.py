@@ -2,20 +2,17 @@
 
 The history is a table of versions of each key: business columns plus
 ``scd_id``, ``updated_at``, ``valid_from`` and ``valid_to`` (NULL while
-current).  ``apply`` computes the next full history from the current one and
-a new source snapshot:
+current).  ``changes`` compares the open rows with a new source snapshot:
 
-* closed rows pass through untouched;
-* open rows are matched to source rows by key with one full outer join
-  (a shuffle on the key, which is unique on both sides, so no hot key);
+* both are matched by key with one full outer join (a shuffle on the key,
+  which is unique on both sides, so no hot key);
 * a listed check column that differs NULL-safely closes the open row at the
   run time and opens the full new row; a new key opens a row; otherwise
   nothing changes, even if unchecked columns moved, and keys missing from
   the source stay open.
 
-The caller writes the result as a new table version (see
-``pricebars.storage``), so the switch from one history to the next is atomic
-and a source applied twice changes nothing.
+Closed rows never change again and are not read.  ``pricebars.histories``
+stores histories so that they are not written again either.
 """
 
 from __future__ import annotations
@@ -29,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.operators.fact import run_timestamp
+from pricebars.parts import month
 
 META = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -42,13 +40,15 @@ class Snapshot:
     """Configuration of one history: business columns, key and check columns.
 
     ``key`` is an expression over the business columns; ``key_name`` is the
-    name it takes while matching.
+    name it takes while matching.  ``part`` says with which others an open row
+    is stored; it depends on the key alone.
     """
 
     columns: list[tuple[str, str]]
     key: Callable
     check: tuple[str, ...]
     key_name: str = "_key"
+    part: Callable = lambda: F.lit("all")
 
     def layout(self) -> list[tuple[str, str]]:
         return self.columns + schema.HISTORY_META
@@ -72,6 +72,7 @@ DAILY = Snapshot(
     columns=schema.DAILY_SNAPSHOT,
     key=_daily_key,
     check=("close", "rsi_14", "sma_14", "rsi_signal"),
+    part=lambda: month(F.col("date")),
 )
 
 
@@ -103,48 +104,23 @@ def _opened(rows: DataFrame, snap: Snapshot, run_ts: Column) -> DataFrame:
     )
 
 
-def apply(history: DataFrame, source: DataFrame, snap: Snapshot, run_ts: dt.datetime | str,
-          validate: bool = True) -> DataFrame:
-    """The next history after taking ``source`` at ``run_ts``."""
-    if validate:
-        require_unique_keys(source, snap)
+def changes(current: DataFrame, source: DataFrame, snap: Snapshot, run_ts: dt.datetime | str) -> DataFrame:
+    """The rows of ``current``, a history's open rows, that ``source`` closes at
+    ``run_ts``, and the rows that it opens."""
     ts = run_timestamp(run_ts)
-    business = schema.names(snap.columns)
-    layout = snap.layout()
-    k = snap.key_name
-
-    src = schema.conform(source, snap.columns).withColumn(k, snap.key())
-    closed = history.filter(F.col("valid_to").isNotNull())
-    current = history.filter(F.col("valid_to").isNull()).withColumn(k, snap.key())
-
-    h = current.select(*[F.col(c).alias(f"h_{c}") for c in business + META], F.col(k))
-    s = src.select(*[F.col(c).alias(f"s_{c}") for c in business], F.col(k), F.lit(True).alias("_in_src"))
-    joined = h.join(s, k, "full_outer")
-
-    same = F.lit(True)
+    business, k = schema.names(snap.columns), snap.key_name
+    h = current.withColumn(k, snap.key()).select(*[F.col(c).alias(f"h_{c}") for c in business + META], k)
+    s = schema.conform(source, snap.columns).withColumn(k, snap.key())
+    s = s.select(*[F.col(c).alias(f"s_{c}") for c in business], k, F.lit(True).alias("_in_src"))
+    differs = F.lit(False)
     for c in snap.check:
-        same = same & F.col(f"h_{c}").eqNullSafe(F.col(f"s_{c}"))
-    in_hist = F.col("h_valid_from").isNotNull()
-    in_src = F.col("_in_src").isNotNull()
-    joined = joined.withColumn("_changed", in_hist & in_src & ~same)
-
-    kept = joined.filter(in_hist).select(
-        *[F.col(f"h_{c}").alias(c) for c in business + ["scd_id", "updated_at", "valid_from"]],
-        F.when(F.col("_changed"), ts).otherwise(F.col("h_valid_to")).alias("valid_to"),
-    )
-    new_rows = _opened(
-        joined.filter(in_src & (~in_hist | F.col("_changed"))).select(
-            *[F.col(f"s_{c}").alias(c) for c in business]
-        ),
-        snap,
-        ts,
-    )
-    out = (
-        schema.conform(closed, layout)
-        .unionByName(schema.conform(kept, layout))
-        .unionByName(schema.conform(new_rows, layout))
-    )
-    return out
+        differs = differs | ~F.col(f"h_{c}").eqNullSafe(F.col(f"s_{c}"))
+    known = F.col("h_valid_from").isNotNull()
+    # Each changed key gives its closed and its opened row, a new key the latter.
+    found = h.join(s, k, "full_outer").filter(F.col("_in_src") & (~known | differs))
+    closed = found.filter(known).select(*[F.col(f"h_{c}").alias(c) for c in business + META[:-1]], ts.alias("valid_to"))
+    opened = _opened(found.select(*[F.col(f"s_{c}").alias(c) for c in business]), snap, ts)
+    return schema.conform(closed, snap.layout()).unionByName(schema.conform(opened, snap.layout()))
 
 
 def as_of(history: DataFrame, moment: dt.datetime | str) -> DataFrame:

@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.functions import prices
+from pricebars.operators import staging
 
+#: Bars in the longest trailing frame.
+LONGEST = 30
 # Order inside a symbol: date, then a fixed order for repeated dates.
 ORDER = ("date", "close", "volume", "open", "high", "low")
 
@@ -63,7 +66,7 @@ def with_indicators(staged: DataFrame) -> DataFrame:
             "pct_change": prices.pct_change(c("price_change"), c("prev_close")),
             "sma_7": _mean("close", 7).cast(schema.DEC2),
             "sma_14": _mean("close", 14).cast(schema.DEC2),
-            "sma_30": _mean("close", 30).cast(schema.DEC2),
+            "sma_30": _mean("close", LONGEST).cast(schema.DEC2),
             "volume_sma_14": prices.whole_mean(F.sum("volume").over(w14), F.count("volume").over(w14)),
             "n_units": F.count("units").over(w14),
             "sum_units": F.sum("units").over(w14),
@@ -85,6 +88,27 @@ def with_indicators(staged: DataFrame) -> DataFrame:
     return schema.conform(out, schema.INDICATORS)
 
 
+def affected(bars: DataFrame, changed: DataFrame, reach: int = LONGEST - 1) -> DataFrame:
+    """The bars that indicators must be worked out from after ``changed`` keys
+    (symbol, date) got a new or another bar.
+
+    ``moved`` marks those whose own indicators can differ: the changed ones and
+    the next ``reach`` of their symbol, as no frame is longer.  The others are
+    what the frames of these look back on.  Windows over the result therefore
+    give ``moved`` rows the same values as windows over whole histories.  A
+    (symbol, date) may occur once.
+    """
+    c = F.col
+    dates = Window.partitionBy("symbol").orderBy("date")
+    rows = bars.join(changed.select("symbol", "date").distinct().withColumn("changed", F.lit(True)), ["symbol", "date"], "left")
+    # Places count the bars that staging keeps, as only these have indicators.
+    rows = rows.withColumn("place", F.count_if(staging.usable()).over(dates))
+    last = F.last(F.when(c("changed"), c("place")), ignorenulls=True).over(dates)
+    rows = rows.withColumn("moved", F.coalesce(c("place") - last <= reach, F.lit(False)))
+    following = F.min(F.when(c("moved"), c("place"))).over(dates.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return rows.withColumn("following", following).filter(c("following") - c("place") <= reach).select(*bars.columns, "moved")
+
+
 def row_numbers(staged: DataFrame) -> DataFrame:
     """Position of each bar in its symbol's history and the validity flag."""
     rn = F.row_number().over(by_symbol())

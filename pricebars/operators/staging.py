@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.functions import prices
 
 
-def clean(bars: DataFrame) -> DataFrame:
-    """Keep bars with a symbol, a date and a close above zero.
+def usable() -> Column:
+    """A bar with a symbol, a date and a close above zero.
 
-    A NULL close fails ``close > 0`` and is dropped; NULL open, high or low
-    pass.  The predicate reaches the Parquet scan as pushed filters.
+    A NULL close fails ``close > 0``; NULL open, high or low pass.
     """
-    return bars.filter(
-        F.col("symbol").isNotNull() & F.col("date").isNotNull() & (F.col("close") > 0)
-    )
+    return F.col("symbol").isNotNull() & F.col("date").isNotNull() & F.coalesce(F.col("close") > 0, F.lit(False))
+
+
+def clean(bars: DataFrame) -> DataFrame:
+    """Keep usable bars.  The predicate reaches the Parquet scan as pushed filters."""
+    return bars.filter(F.col("symbol").isNotNull() & F.col("date").isNotNull() & (F.col("close") > 0))
 
 
 def stage(bars: DataFrame) -> DataFrame:

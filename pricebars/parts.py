@@ -82,6 +82,11 @@ class PartedTable:
         paths = [f"{self.path}/{folder}" for part, folders in self.folders(version).items() if parts(part) for folder in folders]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def read_before(self, version: int, parts: Callable[[str], bool] = lambda part: True) -> DataFrame | None:
+        """``read`` of the newest version below ``version``."""
+        before = self.latest_at_most(version - 1)
+        return None if before is None else self.read(before, parts)
+
     def commit(self, rows: DataFrame | None, replace: Iterable[str] = (), version: int | None = None, sort_within: Iterable[str] = ()) -> bool:
         """Write ``rows`` and make them part of a new version.
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.functions import prices
+from pricebars.histories import StoredHistory
 from pricebars.operators import analytics
 from pricebars.operators import fact as fact_ops
 from pricebars.operators import forecast, history, ingest, marts, quality, revisions, staging, ticks
@@ -321,21 +322,22 @@ def _daily_source(raw: DataFrame, run_ts) -> DataFrame:
     return history.daily_source(fact_ops.valid_only(fct))
 
 
-def _snap_summary_history(spark: SparkSession, base: str, wh: pipeline.Warehouse) -> DataFrame:
+def _snap_summary_history(spark: SparkSession, base: str, wh: pipeline.Warehouse) -> StoredHistory:
     clean = _dedup_bars(spark, base)
-    pipeline.reset_history(wh, pipeline.SNAP_SUMMARY, history.SUMMARY)
+    stored = wh.history(pipeline.SNAP_SUMMARY)
+    stored.reset()
     first = clean.filter(F.col("date") <= F.lit(dt.date(2025, 6, 30)))
-    pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(first, SNAP1_TS), history.SUMMARY, SNAP1_TS)
-    return pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(clean, SNAP2_TS), history.SUMMARY, SNAP2_TS)
+    pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(first, SNAP1_TS), SNAP1_TS)
+    pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, _summary_source(clean, SNAP2_TS), SNAP2_TS)
+    return stored
 
 
 def snap_summary(spark: SparkSession, base: str) -> DataFrame:
-    return _snap_summary_history(spark, base, _wh(spark, "snap_summary"))
+    return _snap_summary_history(spark, base, _wh(spark, "snap_summary")).rows()
 
 
 def summary_as_of(spark: SparkSession, base: str) -> DataFrame:
-    hist = _snap_summary_history(spark, base, _wh(spark, "summary_as_of"))
-    return history.as_of(hist, AS_OF).select(
+    return _snap_summary_history(spark, base, _wh(spark, "summary_as_of")).as_of(AS_OF).select(
         "symbol", "trading_days", "latest_close", "latest_rsi", "latest_rsi_signal",
         "period_low", "period_high", "avg_close", "valid_from",
     )
@@ -344,10 +346,12 @@ def summary_as_of(spark: SparkSession, base: str) -> DataFrame:
 def snap_daily(spark: SparkSession, base: str) -> DataFrame:
     wh = _wh(spark, "snap_daily")
     clean = _dedup_bars(spark, base)
-    pipeline.reset_history(wh, pipeline.SNAP_DAILY, history.DAILY)
-    pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(clean, SNAP2_TS), history.DAILY, SNAP2_TS)
+    stored = wh.history(pipeline.SNAP_DAILY)
+    stored.reset()
+    pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(clean, SNAP2_TS), SNAP2_TS)
     revised = revisions.upsert(clean, tables.read_revisions(spark, base))
-    return pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(revised, DAILY2_TS), history.DAILY, DAILY2_TS)
+    pipeline.advance_history(wh, pipeline.SNAP_DAILY, _daily_source(revised, DAILY2_TS), DAILY2_TS)
+    return stored.rows()
 
 
 def history_replay(spark: SparkSession, base: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema, storage
 from pricebars.functions import prices
+from pricebars.histories import StoredHistory
 from pricebars.operators import fact as fact_ops
 from pricebars.operators import history, ingest, marts, quality, revisions, staging
 from pricebars.plans import models
@@ -38,6 +39,7 @@ SUMMARY = "agg_stock_summary"
 MARKET = "agg_daily_market"
 SNAP_SUMMARY = "snap_stock_summary"
 SNAP_DAILY = "snap_daily_indicators"
+HISTORIES = {SNAP_SUMMARY: history.SUMMARY, SNAP_DAILY: history.DAILY}
 
 
 def layer_namespace(custom: str | None = None, default: str = DEFAULT_NAMESPACE) -> str:
@@ -62,6 +64,9 @@ class Warehouse:
     def table(self, name: str) -> storage.Table:
         return storage.Table(self.spark, f"{self.root}/{self.namespace}", name)
 
+    def history(self, name: str) -> StoredHistory:
+        return StoredHistory(self.spark, f"{self.root}/{self.namespace}", name, HISTORIES[name])
+
     def marker(self, name: str) -> str:
         return f"{self.root}/{self.namespace}/_runs/{name}"
 
@@ -117,22 +122,12 @@ def stored_models(wh: Warehouse, raw: DataFrame, versions: dict[str, int]) -> mo
 
 # --- checks and snapshots -------------------------------------------------------
 
-def advance_history(wh: Warehouse, name: str, source: DataFrame, snap: history.Snapshot,
-                    run_ts: dt.datetime | str) -> DataFrame:
-    """Apply one snapshot source to a stored history and commit the result.
+def advance_history(wh: Warehouse, name: str, source: DataFrame, run_ts: dt.datetime | str) -> None:
+    """Take one snapshot source into a stored history.
 
-    The source is written first, as the key check and both sides of the
-    comparison read it.
+    The source is written first, as the key check and the comparison read it.
     """
-    table = wh.table(name)
-    source = wh.table(f"{name}_source").replace_and_read(source)
-    current = table.read_or(history.empty_history(wh.spark, snap))
-    return table.replace_and_read(history.apply(current, source, snap, run_ts))
-
-
-def reset_history(wh: Warehouse, name: str, snap: history.Snapshot) -> None:
-    """Start a history afresh: commit an empty version."""
-    wh.table(name).replace(history.empty_history(wh.spark, snap))
+    wh.history(name).advance(wh.table(f"{name}_source").replace_and_read(source), run_ts)
 
 
 def snapshot_sources(m: models.Models) -> tuple[DataFrame, DataFrame]:
@@ -154,8 +149,8 @@ def gate_and_snapshot(wh: Warehouse, m: models.Models, run_ts: dt.datetime | str
     taken = failed == 0
     if taken:
         summary_src, daily_src = snapshot_sources(m)
-        advance_history(wh, SNAP_SUMMARY, summary_src, history.SUMMARY, run_ts)
-        advance_history(wh, SNAP_DAILY, daily_src, history.DAILY, run_ts)
+        wh.history(SNAP_SUMMARY).advance(summary_src, run_ts)
+        wh.history(SNAP_DAILY).advance(daily_src, run_ts)
     return wh.spark.createDataFrame(
         [(failed, taken)], "failed_checks bigint, snapshot_taken boolean"
     )
@@ -200,10 +195,6 @@ def daily_refresh(wh: Warehouse, feed: DataFrame, run_ts: dt.datetime | str) ->
     return spark.createDataFrame([(failed, failed == 0)], "failed_checks bigint, snapshot_taken boolean")
 
 
-def history_rows(wh: Warehouse, name: str) -> DataFrame:
-    return wh.table(name).read()
-
-
 def distinct_days(df: DataFrame, ts_column: str) -> list[dt.date]:
     """Distinct UTC calendar dates of a timestamp column, ascending.
 
@@ -232,8 +223,7 @@ def replay_revision_days(wh: Warehouse, bars: DataFrame, revs: DataFrame, start_
     runs_root = f"{wh.root}/{wh.namespace}/_runs"
     sessions = [n for n in storage.list_names(spark, runs_root) if n.startswith("replay-")]
     if fresh or not sessions:
-        reset_history(wh, SNAP_SUMMARY, history.SUMMARY)
-        session = f"replay-{wh.table(SNAP_SUMMARY).current_version():08d}"
+        session = f"replay-{wh.history(SNAP_SUMMARY).reset():08d}"
     else:
         session = sorted(sessions)[-1]
     done = set(storage.list_names(spark, f"{runs_root}/{session}"))
@@ -253,6 +243,6 @@ def replay_revision_days(wh: Warehouse, bars: DataFrame, revs: DataFrame, start_
             new = due if i == 1 else due.filter(F.col("revised_at") >= fact_ops.run_timestamp(run_times[i - 1]))
             changed = new.select("symbol").distinct()
             table = revisions.upsert(bars.join(changed, "symbol", "left_semi"), due.join(changed, "symbol", "left_semi"))
-        advance_history(wh, SNAP_SUMMARY, summary_source(table, run_ts), history.SUMMARY, run_ts)
+        advance_history(wh, SNAP_SUMMARY, summary_source(table, run_ts), run_ts)
         storage.write_marker(spark, f"{runs_root}/{session}/{key}")
-    return wh.table(SNAP_SUMMARY).read()
+    return wh.history(SNAP_SUMMARY).rows()

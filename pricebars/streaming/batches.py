@@ -4,7 +4,7 @@ Two kinds of output are kept per stream:
 
 * an append-only :class:`BatchLog`, one folder per micro-batch, for outputs
   that only ever grow (distinct trades, late trades, good bars, quarantine);
-* a versioned :class:`pricebars.storage.Table` whose version number is the
+* a :class:`pricebars.parts.PartedTable` whose version number is the
   micro-batch id plus one, for tables that change in place (bars,
   indicators, market figures, the raw bar table under revisions).
 

@@ -1,8 +1,9 @@
 """Bar revisions merged into the raw bar table as they are published.
 
-The raw table is versioned; micro-batch ``n`` commits version ``n + 1`` in
-one atomic folder rename, so readers see whole batches only and a batch run
-again after a restart finds its version committed and changes nothing.
+The raw table is versioned and kept by month; micro-batch ``n`` commits version
+``n + 1`` with only the months that its revisions fall into.  Readers see whole
+batches only, and a batch run again after a restart finds its version committed
+and changes nothing.
 
 Each stored row keeps the ``revised_at`` of the revision it came from (NULL
 for an original bar).  A batch first keeps its latest revision per key, then
@@ -19,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricebars import schema, storage
+from pricebars import schema
 from pricebars.operators import revisions as rev_ops
+from pricebars.parts import PartedTable, distinct_parts, month
 from pricebars.streaming import batches
 
 KEY = rev_ops.KEY
@@ -45,13 +47,13 @@ class RevisionUpsert:
         self.spark = spark
         self.root = root.rstrip("/")
         self.checkpoint = f"{self.root}/_checkpoint"
-        self.table = storage.Table(spark, self.root, "raw_bars")
+        self.table = PartedTable(spark, self.root, "raw_bars", lambda: month(F.col("date")))
 
     def start(self, revisions: DataFrame, initial_bars: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Seed the table with ``initial_bars`` (once) and start merging."""
         if self.table.current_version() is None:
             seed = initial_bars.withColumn("revised_at", F.lit(None).cast("timestamp"))
-            self.table.replace_at(schema.conform(seed, STORED), 0, sort_within=KEY)
+            self.table.commit(schema.conform(seed, STORED), version=0, sort_within=KEY)
         writer = (
             revisions.select(*schema.names(schema.REVISIONS))
             .writeStream.foreachBatch(self.process)
@@ -63,11 +65,15 @@ class RevisionUpsert:
 
     def process(self, revisions: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        prev = self.table.latest_at_most(version)
-        if prev == version:
+        if self.table.latest_at_most(version) == version:
             return
-        self.table.replace_at(merge(self.table.read(prev), revisions), version, sort_within=KEY)
+        months = distinct_parts(revisions, self.table.part())
+        old = self.table.read_before(version, months.__contains__)
+        if old is None:
+            old = self.spark.createDataFrame([], schema.struct_type(STORED))
+        self.table.commit(merge(old, revisions), months, version, sort_within=KEY)
         self.table.expire(batches.KEPT_VERSIONS)
 
     def raw_bars(self) -> DataFrame:
-        return schema.conform(self.table.read(), schema.RAW_BARS)
+        rows = self.table.read()
+        return schema.conform(self.spark.createDataFrame([], schema.struct_type(STORED)) if rows is None else rows, schema.RAW_BARS)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebars import schema, storage
+from pricebars.histories import StoredHistory
 from pricebars.operators import fact, history, ingest, marts
 from pricebars.plans import models, pipeline
 
@@ -130,16 +131,16 @@ def test_gate_stops_snapshots_but_keeps_tables(spark, wh):
     m = pipeline.build_models(wh, bars_df(spark, clean), RUN)
     gate = pipeline.gate_and_snapshot(wh, m, RUN).first()
     assert gate.failed_checks == 0 and gate.snapshot_taken
-    summary_versions = wh.table(pipeline.SNAP_SUMMARY).versions()
-    assert {r.symbol: r.trading_days for r in wh.table(pipeline.SNAP_SUMMARY).read().collect()} == {"AAA": 7, "BBB": 7}
-    assert wh.table(pipeline.SNAP_DAILY).read().count() == 14
+    summary_versions = wh.history(pipeline.SNAP_SUMMARY).table.versions()
+    assert {r.symbol: r.trading_days for r in wh.history(pipeline.SNAP_SUMMARY).rows().collect()} == {"AAA": 7, "BBB": 7}
+    assert wh.history(pipeline.SNAP_DAILY).rows().count() == 14
 
     repeated = clean + [bar("AAA", 0, 10)]  # repeated key breaks the unique checks
     later = dt.datetime(2026, 1, 2, tzinfo=UTC)
     m2 = pipeline.build_models(wh, bars_df(spark, repeated), later)
     gate2 = pipeline.gate_and_snapshot(wh, m2, later).first()
     assert gate2.failed_checks > 0 and not gate2.snapshot_taken
-    assert wh.table(pipeline.SNAP_SUMMARY).versions() == summary_versions
+    assert wh.history(pipeline.SNAP_SUMMARY).table.versions() == summary_versions
     assert wh.table(pipeline.INDICATORS).read().count() == len(repeated)
 
 
@@ -152,21 +153,48 @@ def test_latest_values_take_the_latest_valid_date(spark):
     assert Decimal(latest.latest_close) == Decimal("29")
 
 
-def test_history_opens_a_version_only_on_change(spark):
-    snap = history.SUMMARY
-    src1 = history.summary_source(marts.stock_summary(
-        fact.fact_prices(models.build(bars_df(spark, [bar("AAA", d, 10 + d) for d in range(20)]), RUN).indicators, RUN), RUN))
-    h1 = history.apply(history.empty_history(spark, snap), src1, snap, RUN)
-    t2 = dt.datetime(2026, 1, 2, tzinfo=UTC)
-    h2 = history.apply(h1, src1, snap, t2)
-    assert h2.count() == h1.count() == 1
-    changed = [bar("AAA", d, 10 + d) for d in range(20)] + [bar("AAA", 25, 50)]
-    src3 = history.summary_source(marts.stock_summary(
-        fact.fact_prices(models.build(bars_df(spark, changed), t2).indicators, t2), t2))
-    t3 = dt.datetime(2026, 1, 3, tzinfo=UTC)
-    h3 = history.apply(h2, src3, snap, t3)
-    assert h3.count() == 2
-    assert h3.filter(F.col("valid_to").isNull()).count() == 1
+def test_history_opens_a_version_only_on_change(spark, wh):
+    def summary(rows, run_ts):
+        return history.summary_source(models.build(bars_df(spark, rows), run_ts).summary)
+
+    stored = wh.history(pipeline.SNAP_SUMMARY)
+    rows = [bar("AAA", d, 10 + d) for d in range(20)]
+    t2, t3 = dt.datetime(2026, 1, 2, tzinfo=UTC), dt.datetime(2026, 1, 3, tzinfo=UTC)
+    for run_ts, taken, versions in ((RUN, rows, 1), (t2, rows, 1), (t3, [*rows, bar("AAA", 25, 50)], 2)):
+        pipeline.advance_history(wh, pipeline.SNAP_SUMMARY, summary(taken, run_ts), run_ts)
+        assert stored.rows().count() == versions
+    assert stored.rows().filter(F.col("valid_to").isNull()).count() == 1
+
+
+def test_stored_history_writes_only_what_changes(spark, tmp_path):
+    snap = history.DAILY
+    stored = StoredHistory(spark, str(tmp_path), "h", snap)
+    names = [n for n, _ in snap.columns]
+
+    def source(closes):
+        rows = [{"symbol": s, "date": dt.date(2025, m, 3), "close": Decimal(c), "loaded_at": RUN} for (s, m), c in closes.items()]
+        return spark.createDataFrame([[r.get(n) for n in names] for r in rows], schema.struct_type(snap.columns))
+
+    utc = lambda t: t and t.astimezone(UTC)
+    shown = lambda rows: sorted((r.symbol, r.date.month, int(r.close), utc(r.valid_from), utc(r.valid_to)) for r in rows.collect())
+    closes, times = {("AAA", 1): 1, ("BBB", 1): 2, ("AAA", 2): 3}, [dt.datetime(2026, m, 5, tzinfo=UTC) for m in range(1, 6)]
+    steps = [{}, {("AAA", 2): 4}, {}, {("AAA", 2): 5, ("CCC", 3): 6}, {("BBB", 1): None}]
+    folders = []
+    for run_ts, step in zip(times, steps, strict=True):
+        closes = {k: v for k, v in (closes | step).items() if v is not None}  # a key that goes stays open
+        stored.advance(source(closes), run_ts)
+        folders.append(stored.table.folders())
+    t1, t2, _, t4, _ = times
+    whole = [("AAA", 1, 1, t1, None), ("AAA", 2, 3, t1, t2), ("AAA", 2, 4, t2, t4), ("AAA", 2, 5, t4, None), ("BBB", 1, 2, t1, None), ("CCC", 3, 6, t4, None)]
+    assert shown(stored.rows()) == whole
+    for moment in times:
+        assert shown(stored.as_of(moment)) == [r for r in whole if r[3] <= moment and (r[4] is None or moment < r[4])]
+    assert folders[2] == folders[1] and folders[4] == folders[3]  # nothing changed, nothing written
+    assert all(f["open-2025-01"] == folders[0]["open-2025-01"] for f in folders)
+    assert folders[3]["closed-2026-02"] == folders[1]["closed-2026-02"] and folders[3]["open-2025-02"] != folders[1]["open-2025-02"]
+    with pytest.raises(history.SourceKeyError):
+        stored.advance(source(closes).unionByName(source(closes)), times[-1])
+    assert stored.table.folders() == folders[-1]
 
 
 def feed_rows(symbol, days):

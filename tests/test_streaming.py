@@ -229,6 +229,28 @@ def test_summary_after_several_batches_equals_one_over_all_bars(spark, tmp_path)
     assert len(job.bar_state.versions()) == batches.KEPT_VERSIONS
 
 
+def test_a_late_bar_rewrites_only_the_months_it_reaches(spark, tmp_path):
+    from pricebars.operators import fact, indicators, marts, staging
+    from pricebars.operators import ticks as tick_ops
+
+    aaa = daily_trades("AAA", 0, range(170), lambda d: 100 + (d * 37) % 11)
+    bbb = daily_trades("BBB", 1_000, range(0, 170, 3), lambda d: 50 + (d * 13) % 5)
+    late = aaa.pop(40)  # in April; 29 bars later it is May
+    landing = str(tmp_path / "landing")
+    job = trades.TradeBars(spark, str(tmp_path / "job"), with_market=True, with_summary=True)
+    held = []
+    for part in (aaa + bbb, [late]):
+        land(spark, landing, part, schema.TICKS)
+        run(job, spark, landing, schema.TICKS)
+        held.append([t.folders() for t in (job.bar_state, job.indicator_table, job.market_table, job.summary_table)])
+    changed = [{m for m in now if now[m] != before[m]} for before, now in zip(*held, strict=True)]
+    assert changed == [{"2025-04"}, *([{"2025-04", "2025-05"}] * 3)]
+    raw = schema.conform(tick_ops.daily_bars(spark.createDataFrame([*aaa, *bbb, late], schema.struct_type(schema.TICKS))), schema.RAW_BARS)
+    facts = fact.fact_prices(indicators.with_indicators(staging.stage(raw)))
+    shown = lambda rows: sorted(map(tuple, rows.collect()))
+    assert shown(job.market()) == shown(marts.daily_market(facts)) and shown(job.summary()) == shown(marts.stock_summary(facts))
+
+
 def test_daily_history_gives_a_day_cut_by_a_delivery_a_new_version(spark, tmp_path):
     rows = daily_trades("AAA", 0, range(15), lambda d: 100 + d)
     after = (50, "AAA", at(D1, 24 * 14 + 15), 90.0, 5, "X", at(D1, 24 * 14 + 15.1))  # moves the close of the last day
