@@ -25,8 +25,6 @@ from pricebars.llm.tables import stored
 
 #: About as many labelled texts are learned from, at most.
 MAX_LABELLED = 30_000
-#: Most words in the learned lexicon.
-MAX_LEXICON = 3_000
 #: Second-person words of English, German, French and Spanish.
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine euch ihr tu te toi ton ta tes vous votre vos ti tus usted ustedes vosotros".split())
 NEAR = 3
@@ -81,7 +79,8 @@ def _described(docs: DataFrame, text_col: str, lexicon: dict[str, float]) -> Dat
 
 def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Words at least four times as common in toxic texts, beyond chance, with
-    the logarithm of that ratio.  ``labelled`` has columns text and toxic."""
+    the logarithm of that ratio.  ``labelled`` has columns text and toxic; its
+    size bounds the lexicon."""
     n = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     bad, good = n.get(1, 0), n.get(0, 0)
     words = labelled.select("toxic", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).filter("word != ''")
@@ -91,7 +90,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     chance = F.sqrt(share * (1 - share) * (1 / max(bad, 1) + 1 / max(good, 1)))
     ratio = F.log(((F.col("a") + 0.5) / (bad + 1)) / ((F.col("b") + 0.5) / (good + 1)))
     words = words.select("word", ratio.alias("ratio"), ((in_bad - in_good) / F.greatest(chance, F.lit(1e-9))).alias("z"))
-    return {r["word"]: r["ratio"] for r in words.filter((F.col("z") > 4) & (F.col("ratio") > math.log(4))).orderBy(F.desc("z"), "word").limit(MAX_LEXICON).collect()}
+    return {r["word"]: r["ratio"] for r in words.filter((F.col("z") > 4) & (F.col("ratio") > math.log(4))).collect()}
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> Model:
@@ -123,5 +122,5 @@ def with_toxicity(docs: DataFrame, model: Model, text_col: str = "text", score_c
         return docs.withColumn(score_col, F.lit(float(model.share)))
     own = docs.select(F.struct("*").alias("_row"), F.col(text_col).alias("_text"))
     raw = model.trees.transform(_described(own, "_text", model.lexicon)).select("_row", vector_to_array("probability")[1].alias("_raw"))
-    scored = model.curve.transform(raw).select("_row.*", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias("_score"))
-    return scored.drop(score_col).withColumnRenamed("_score", score_col)
+    kept = [F.col("_row")[c].alias(c) for c in docs.columns if c.lower() != score_col.lower()]
+    return model.curve.transform(raw).select(*kept, F.least(F.lit(1.0), F.greatest(F.lit(0.0), "_score")).alias(score_col))

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars.llm import toxicity
 
@@ -23,9 +24,10 @@ def corpus():
 
 def test_held_out_texts(spark, corpus):
     docs = spark.createDataFrame([(i, t, "en", 0.5) for i, t, _ in corpus] + [(-1, None, None, None), (-2, "", "", 1.0), (None, "x " * 50_000, "", 1.0)], "doc_id long, text string, lang string, score double")
+    docs = docs.select("doc_id", "text", *(F.lit(1).alias(c) for c in ("_score", "_raw", "_row", "_features", "a.b")), "lang", "score")
     labels = spark.createDataFrame([(i, y if i % 7 else None, "x") for i, _, y in corpus if i % 4] + [(None, 1, "x")], "doc_id long, toxic int, text string")
     got = toxicity.with_toxicity(docs, toxicity.fit(docs, labels))
-    assert got.columns == docs.columns
+    assert got.columns == docs.columns and {(r._score, r["a.b"]) for r in got.select("_score", "`a.b`").collect()} == {(1, 1)}
     score = {r.doc_id: r.score for r in got.collect()}
     assert len(score) == len(corpus) + 3 and all(0 <= s <= 1 for s in score.values())
     unseen = [(score[i] >= 0.5) == bool(y) for i, _, y in corpus if i % 4 == 0]
