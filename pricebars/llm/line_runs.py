@@ -101,10 +101,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return out
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS, count_col: str = "n_lines_removed") -> DataFrame:
     """``docs`` with repeated runs of lines deleted from ``text_col`` and the
-    number of deleted lines in ``n_lines_removed``, which replaces a column of
-    that name.
+    number of deleted lines in ``count_col``, which replaces a column of that
+    name.
 
     Lines end at a newline and are equal if all their characters are.  Lines
     without a word are neither counted nor deleted.  Every row is kept, also
@@ -135,5 +135,5 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
         return pd.Series(out, dtype=object)
 
     changed = joined.withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(keep("text", "gone")))
-    names = [F.col("text").alias(c) if c == text_col else F.col(f"row.{c}").alias(c) for c in docs.columns if c != "n_lines_removed"]
-    return changed.select(*names, F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_lines_removed"))
+    names = [F.col("text").alias(c) if c == text_col else F.col(f"row.{c}").alias(c) for c in docs.columns if c != count_col]
+    return changed.select(*names, F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias(count_col))

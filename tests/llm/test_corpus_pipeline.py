@@ -35,3 +35,14 @@ def test_null_and_repeated_ids(spark, sf_small):
     assert sum(shared in text for _, text in kept(corpus_pipeline.drop_repeated_lines)) == 1
     pieces = corpus_pipeline.pack_sequences(spark, docs, sf_small).collect()
     assert sorted((str(r.doc_id), r.text) for r in pieces) == sorted((i, t[at : at + 16_384]) for i, t in given for at in range(0, len(t), 16_384))
+
+
+def test_clashing_names_and_empty_tables(spark, sf_small, tmp_path):
+    tables = {name: spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("documents", "labels", "benchmark")}
+    for name, rows in tables.items():
+        rows.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    docs = tables["documents"].limit(5).withColumns({name: F.lit(1) for name in ("row_number", "toxicity", "_score", "n_lines_removed")})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, docs.collect()))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
