@@ -7,8 +7,9 @@ date.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars.operators import ticks
@@ -19,20 +20,36 @@ SIGNALS = ("rsi_signal", "price_vs_sma_14", "volume_signal")
 HORIZONS = (7, 14, 30)
 
 
-def exponential_average(staged: DataFrame, span: int = 12) -> DataFrame:
+def exponential_average(staged: DataFrame, span: int = 12, piece: int = 64) -> DataFrame:
     """Exponential moving average of close over all earlier bars of a symbol.
 
-    Every value needs the one before it, which no window frame expresses; a
-    symbol's closes (one per trading day) are smoothed together instead.
+    Every value needs the one before it, which no window frame expresses.  But
+    inside a piece of ``piece`` bars the average is a weighted sum, which running
+    sums give once each close is scaled by its place; and what came before enters
+    through the sums of whole pieces, which fade by the same factor for every
+    bar.  Pieces far enough back fade below the precision of a double.
     """
-    name = f"ema_{span}"
-    rows = staged.select("symbol", "date", "close", F.col("close").cast("double").alias("value"), F.row_number().over(by_symbol()).alias("at"))
-
-    def smooth(bars: pd.DataFrame) -> pd.DataFrame:
-        bars = bars.sort_values("at")
-        return bars[["symbol", "date", "close"]].assign(**{name: bars["value"].ewm(span=span, adjust=False).mean()})
-
-    return rows.groupBy("symbol").applyInPandas(smooth, f"symbol string, date date, close decimal(12,4), {name} double")
+    share = 2 / (span + 1)
+    fade, name, c = 1 - share, f"ema_{span}", F.col
+    rows = staged.select("symbol", "date", "close", (F.row_number().over(by_symbol()) - 1).cast("long").alias("at"))
+    rows = rows.withColumns({"piece": F.floor(c("at") / piece), "place": c("at") % piece})
+    # The first bar counts in full.
+    value = c("close").cast("double") * F.when(c("at") == 0, 1.0).otherwise(share)
+    so_far = Window.partitionBy("symbol", "piece").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("inside", F.sum(value * F.pow(F.lit(fade), -c("place"))).over(so_far) * F.pow(F.lit(fade), c("place")))
+    pieces = Window.partitionBy("symbol").orderBy("piece")
+    whole = F.when(c("place") == piece - 1, c("inside"))
+    felt = math.ceil(math.log(1e-18) / math.log(fade) / piece)
+    carried = sum(F.coalesce(F.sum(whole).over(pieces.rangeBetween(-back, -back)), F.lit(0.0)) * fade ** (piece * (back - 1)) for back in range(1, felt + 1))
+    rows = rows.withColumns({"carried": carried, "low": F.min("close").over(_so_far()), "high": F.max("close").over(_so_far())})
+    # Rounding must not lead outside the closes so far.
+    average = c("inside") + c("carried") * F.pow(F.lit(fade), c("place") + 1)
+    return rows.select("symbol", "date", "close", F.least(c("high").cast("double"), F.greatest(c("low").cast("double"), average)).alias(name))
+
+
+def _so_far() -> WindowSpec:
+    """The row of a symbol and all before it, by place."""
+    return Window.partitionBy("symbol").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def reconcile(stored: DataFrame, built: DataFrame) -> DataFrame:

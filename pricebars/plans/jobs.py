@@ -271,9 +271,9 @@ def dq_rsi_range(spark: SparkSession, base: str) -> DataFrame:
 
 
 def layer_schema_check(spark: SparkSession, base: str) -> DataFrame:
-    """Declared against built columns of every layer; reads no data.  A layer
-    that differs stops the job, as it stops a model run before its first write."""
-    layers = models.build(_raw(spark, base), RUN_TS).layers()
+    """Declared columns of every layer against those it is stored with after a
+    model run over all bars.  The job stops at the first layer that differs."""
+    layers = _layers(spark, base)
     quality.require_layer_schemas(layers)
     return quality.layer_schema_report(spark, layers)
 

@@ -153,6 +153,19 @@ def test_percentages_round_ties_up(spark):
     assert (row.up_days, row.trading_days, row.up_day_pct) == (23, 160, 14.38)
 
 
+def test_exponential_average_over_long_histories(spark):
+    chance = random.Random(12)
+    series = {"LONG": [Decimal(chance.randrange(1, 10**8)).scaleb(-4) for _ in range(700)], "FLAT": [Decimal("7.3")] * 200, "ONE": [Decimal(3)]}
+    day = lambda i: dt.date(2020, 1, 1) + dt.timedelta(i)
+    rows = [(s, day(i), *([x] * 4), 1) for s, closes in series.items() for i, x in enumerate(closes)]
+    got = {(r.symbol, r.date): r.ema_12 for r in analytics.exponential_average(staging.stage(spark.createDataFrame(rows, schema.struct_type(schema.RAW_BARS)))).collect()}
+    for s, closes in series.items():
+        average = float(closes[0])
+        for i, x in enumerate(closes):
+            average = float(x) * 2 / 13 + average * 11 / 13 if i else average
+            assert got[s, day(i)] == pytest.approx(average, rel=1e-12) and min(closes[: i + 1]) <= Decimal(repr(got[s, day(i)])) <= max(closes[: i + 1])
+
+
 def test_exponential_average(built, histories):
     got = {}
     for r in analytics.exponential_average(built.staged).collect():
