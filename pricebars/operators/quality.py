@@ -6,6 +6,9 @@ and the three row assertions) are evaluated in a single
 aggregate pass over that table; each uniqueness check is one ``groupBy`` on
 its column.  Only one small row per table reaches the result, so the report
 costs one scan per table plus one shuffle per key check.
+
+For a layer that is being written, ``counted`` takes the same counts along with
+the write, and the report does not read the layer again for them.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricebars import schema
@@ -108,9 +111,26 @@ def _row_measure(check: Check) -> Column:
         return F.count_if(~check.predicate())
     if check.kind == "rows":
         return F.count_if(check.predicate())
+    if check.kind == ACCEPTED:
+        return F.count_if(~c.isin(*check.values))
     raise ValueError(f"not a row-level check: {check.kind}")
 
 
+def _row_checks(table: str) -> list[Check]:
+    return [ch for ch in DECLARED if ch.table == table and ch.kind != UNIQUE]
+
+
+def counted(layer: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """``layer`` for writing, and the failures of its declared row-level checks,
+    which are known once it is written.
+
+    Counting happens in the tasks that write, whose results Spark takes once
+    even if a lost executor makes it repeat them.
+    """
+    seen = Observation()
+    return layer.observe(seen, *[_row_measure(ch).alias(f"m{i}") for i, ch in enumerate(_row_checks(table))]), seen
+
+
 def _stack(one_row: DataFrame, checks: list[Check]) -> DataFrame:
     return one_row.select(
         F.explode(
@@ -143,20 +163,32 @@ def _accepted_failures(table: DataFrame, checks: list[Check]) -> DataFrame:
     return wrong.agg(*[F.count_if(F.col("i") == i).alias(f"m{i}") for i in range(len(checks))])
 
 
-def run_checks(layers: dict[str, DataFrame], checks: list[Check] = DECLARED) -> DataFrame:
-    """Report with one row per check: failing count and pass flag."""
+def run_checks(layers: dict[str, DataFrame], checks: list[Check] = DECLARED, seen: dict[str, Observation] | None = None) -> DataFrame:
+    """Report with one row per check: failing count and pass flag.
+
+    ``seen`` has what ``counted`` gave for the layers that were just written.
+    Of a column with other than accepted values the distinct ones count, so
+    such a column is read even then.
+    """
+    known: dict[Check, int] = {}
+    for table, counts in (seen or {}).items():
+        found = counts.get
+        known |= {ch: found[f"m{i}"] for i, ch in enumerate(_row_checks(table)) if ch.kind != ACCEPTED or not found[f"m{i}"]}
     parts: list[DataFrame] = []
     by_table: dict[str, list[Check]] = {}
     accepted: dict[str, list[Check]] = {}
     for ch in checks:
         if ch.kind == UNIQUE:
             parts.append(_stack(_unique_failures(layers[ch.table], ch), [ch]))
-        else:
+        elif ch not in known:
             (accepted if ch.kind == ACCEPTED else by_table).setdefault(ch.table, []).append(ch)
     parts += [_stack(_accepted_failures(layers[table], chs), chs) for table, chs in accepted.items()]
     for table, chs in by_table.items():
         one_row = layers[table].agg(*[_row_measure(ch).alias(f"m{i}") for i, ch in enumerate(chs)])
         parts.append(_stack(one_row, chs))
+    if rows := [(ch.name, ch.table, ch.column, known[ch]) for ch in checks if ch in known]:
+        spark = next(iter(layers.values())).sparkSession
+        parts.append(spark.createDataFrame(rows, schema.struct_type(REPORT[:4])))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

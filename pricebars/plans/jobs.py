@@ -222,17 +222,19 @@ def build_models(spark: SparkSession, base: str) -> DataFrame:
 
 # --- data checks ---------------------------------------------------------------
 
-def _layers(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+def _built(spark: SparkSession, base: str) -> models.Models:
     """Layers over all stored bars, written once so every check reads tables."""
-    return pipeline.build_models(_wh(spark, "checks"), _raw(spark, base), RUN_TS).layers()
+    return pipeline.build_models(_wh(spark, "checks"), _raw(spark, base), RUN_TS)
 
 
 def dq_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.run_checks(_layers(spark, base))
+    built = _built(spark, base)
+    return quality.run_checks(built.layers(), seen=built.seen)
 
 
 def _report_of(spark: SparkSession, base: str, kind: str) -> DataFrame:
-    return quality.run_checks(_layers(spark, base), quality.checks_of(kind))
+    built = _built(spark, base)
+    return quality.run_checks(built.layers(), quality.checks_of(kind), built.seen)
 
 
 def _direct_report(spark: SparkSession, base: str, kind: str) -> DataFrame:
@@ -273,7 +275,7 @@ def dq_rsi_range(spark: SparkSession, base: str) -> DataFrame:
 def layer_schema_check(spark: SparkSession, base: str) -> DataFrame:
     """Declared columns of every layer against those it is stored with after a
     model run over all bars.  The job stops at the first layer that differs."""
-    layers = _layers(spark, base)
+    layers = _built(spark, base).layers()
     quality.require_layer_schemas(layers)
     return quality.layer_schema_report(spark, layers)
 

@@ -8,9 +8,9 @@ is written or counted; writing a layer and reading it back (see
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from pricebars.operators import fact as fact_ops
 from pricebars.operators import indicators as ind_ops
@@ -25,6 +25,8 @@ class Models:
     fact: DataFrame
     summary: DataFrame
     market: DataFrame
+    #: Failures of data checks, counted while a layer was written.
+    seen: dict[str, Observation] = field(default_factory=dict)
 
     def layers(self) -> dict[str, DataFrame]:
         """Layers under the names the data checks use."""

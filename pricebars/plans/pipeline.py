@@ -101,15 +101,18 @@ def build_models(wh: Warehouse, raw: DataFrame, run_ts: dt.datetime | str = fact
     The indicator table is written first and the fact, both marts and every
     later step read it back, so the window runs once per model run.
     """
-    built = models.build(raw, run_ts)
+    built, seen = models.build(raw, run_ts), {}
     quality.require_layer_schemas(built.layers())
-    ind = wh.table(INDICATORS).replace_and_read(built.indicators)
-    fct = wh.table(FACT).replace_and_read(fact_ops.fact_prices(ind, run_ts))
-    summary = wh.table(SUMMARY).replace_and_read(marts.stock_summary(fct, run_ts))
-    market = wh.table(MARKET).replace_and_read(marts.daily_market(fct, run_ts))
-    return models.Models(
-        raw=raw, staged=built.staged, indicators=ind, fact=fct, summary=summary, market=market
-    )
+
+    def write(name: str, layer: DataFrame) -> DataFrame:
+        layer, seen[name] = quality.counted(layer, name)
+        return wh.table(name).replace_and_read(layer)
+
+    ind = write(INDICATORS, built.indicators)
+    fct = write(FACT, fact_ops.fact_prices(ind, run_ts))
+    summary = write(SUMMARY, marts.stock_summary(fct, run_ts))
+    market = write(MARKET, marts.daily_market(fct, run_ts))
+    return models.Models(raw=raw, staged=built.staged, indicators=ind, fact=fct, summary=summary, market=market, seen=seen)
 
 
 def stored_models(wh: Warehouse, raw: DataFrame, versions: dict[str, int]) -> models.Models:
@@ -145,7 +148,7 @@ def gate_and_snapshot(wh: Warehouse, m: models.Models, run_ts: dt.datetime | str
     the histories keep their current version; the model tables of this run
     stay replaced.
     """
-    failed = quality.failed_count(wh.table(CHECKS).replace_and_read(quality.run_checks(m.layers())))
+    failed = quality.failed_count(wh.table(CHECKS).replace_and_read(quality.run_checks(m.layers(), seen=m.seen)))
     taken = failed == 0
     if taken:
         summary_src, daily_src = snapshot_sources(m)

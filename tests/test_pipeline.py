@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema, storage
 from pricebars.histories import StoredHistory
-from pricebars.operators import fact, history, ingest, marts
+from pricebars.operators import fact, history, ingest, marts, quality
 from pricebars.plans import models, pipeline
 
 UTC = dt.timezone.utc
@@ -144,6 +144,31 @@ def test_gate_stops_snapshots_but_keeps_tables(spark, wh):
     assert wh.table(pipeline.INDICATORS).read().count() == len(repeated)
 
 
+def test_every_declared_check_fails_on_its_own_fault(spark):
+    """One made-up fault for each check, counted by reading and while writing."""
+    rows = [bar("AAA", d, 10 + d) for d in range(20)]
+    layers = models.build(bars_df(spark, rows), RUN).layers()
+    layers = {name: spark.createDataFrame(layer.collect(), layer.schema) for name, layer in layers.items()}
+    wrong = {"assert_high_gte_low": {"high": 1, "low": 2}, "assert_close_within_range": {"close": 9_999}, "assert_rsi_in_valid_range": {"rsi_14": 101}}
+    faults = {quality.NOT_NULL: None, quality.ACCEPTED: "SIDEWAYS", quality.EXPRESSION: 0}
+    clean = {(r.check_name, r.table_name, r.column_name): r.failing_rows for r in quality.run_checks(layers).collect()}
+    assert len(clean) == 47 and not any(clean.values())
+    for table in layers:
+        checks = [c for c in quality.DECLARED if c.table == table and c.kind != quality.UNIQUE]
+        # Each check gets a row of its own, numbered by its place.
+        types, one = dict(layers[table].dtypes), layers[table].limit(1)
+        broken = layers[table]
+        for check in checks:
+            values = wrong.get(check.name) or {check.column: faults[check.kind]}
+            broken = broken.unionByName(one.withColumns({c: F.lit(v).cast(types[c]) for c, v in values.items()}))
+        watched, seen = quality.counted(broken, table)
+        watched.write.format("noop").mode("overwrite").save()
+        read = quality.run_checks(layers | {table: broken}, checks)
+        shown = lambda report: {(r.check_name, r.column_name): (r.failing_rows, r.passed) for r in report.collect()}
+        assert shown(quality.run_checks(layers | {table: broken}, checks, {table: seen})) == shown(read)
+        assert all(n >= 1 and not passed for n, passed in shown(read).values()) and len(shown(read)) == len(checks)
+
+
 def test_latest_values_take_the_latest_valid_date(spark):
     rows = [bar("AAA", d, 10 + d) for d in range(20)]
     built = models.build(bars_df(spark, rows), RUN)
