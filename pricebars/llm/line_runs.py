@@ -113,7 +113,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     runs = repeated_runs(docs, id_col, text_col, min_words)
     gone = runs.select("id", "text_hash", F.explode(F.sequence("at", F.col("at") + F.col("need") - 1)).alias("at"))
-    gone = small_side(stored(gone.groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone"))), 100_000).alias("g")
+    gone = small_side(stored(gone.groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone"))), list_col="gone").alias("g")
     own = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text"))
     joined = own.join(gone, ["id", "text_hash"], "left")
 

@@ -56,7 +56,11 @@ def _release_all() -> None:
             where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
-def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = SMALL_ROWS, list_col: str | None = None) -> DataFrame:
     """Mark a stored table for a broadcast join if it has at most ``max_rows``
-    rows; a larger one is left to a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    rows; a larger one is left to a shuffle join.  With ``list_col`` the items of
+    that column count as rows of their own, as lists have no bound."""
+    if list_col is None:
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    total = df.agg(F.sum(1 + F.greatest(F.size(list_col), F.lit(0)).cast("long"))).first()[0] or 0
+    return F.broadcast(df) if total <= max_rows else df

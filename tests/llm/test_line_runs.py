@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from pricebars.llm.line_runs import without_repeated_lines
+from pricebars.llm.tables import small_side
 
 
 def plain_deletion(texts, min_words):
@@ -63,3 +64,10 @@ def test_repeated_ids_null_ids_and_empty_table(spark):
     got = sorted((str(r.doc_id), r.n_lines_removed) for r in without_repeated_lines(docs).collect())
     assert got == [("1", 0), ("1", 0), ("1", 0), ("2", 40), ("None", 40)]
     assert without_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_long_lists_are_not_sent_to_every_executor(spark):
+    lists = spark.createDataFrame([(1, list(range(90))), (2, None)], "id long, gone array<long>")
+    hinted = lambda rows: "ResolvedHint" in rows._jdf.queryExecution().analyzed().toString()
+    assert hinted(small_side(lists, 92, "gone")) and not hinted(small_side(lists, 91, "gone"))
+    assert hinted(small_side(lists.limit(0), 91, "gone"))
