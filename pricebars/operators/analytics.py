@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pricebars.functions import prices
 from pricebars.operators import ticks
 from pricebars.operators.indicators import by_symbol
 
@@ -109,3 +110,41 @@ def risk(fact: DataFrame, market: DataFrame) -> DataFrame:
     deepest = F.min(F.struct((-c("fall")).alias("fall"), "date"))
     beta = F.when(F.min("avg") < F.max("avg"), F.covar_pop("own", "avg") / F.var_pop("avg"))
     return rows.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"), F.max("fall").alias("max_drawdown_pct"), deepest["date"].alias("trough_date"), beta.alias("beta"))
+
+
+def rsi_positions(valid: DataFrame) -> DataFrame:
+    """Positions bought on an oversold and sold on the next overbought row.
+
+    While a position is open further oversold rows change nothing, and without
+    one neither do overbought rows.  So only rows where the signal turns count:
+    they alternate, and each purchase ends at the turn after it.
+    """
+    c, rows = F.col, Window.partitionBy("symbol").orderBy("at")
+    placed = valid.select("symbol", "date", "close", "rsi_signal", F.row_number().over(by_symbol()).cast("long").alias("at"))
+    placed = placed.withColumn("last", F.count(F.lit(1)).over(Window.partitionBy("symbol"))).filter(c("rsi_signal").isin("OVERSOLD", "OVERBOUGHT"))
+    turns = placed.withColumn("before", F.lag("rsi_signal").over(rows)).filter(~c("before").eqNullSafe(c("rsi_signal")))
+    sold = F.lead(F.struct("date", "close", "at")).over(rows)
+    bought = turns.withColumn("sold", sold).filter("rsi_signal = 'OVERSOLD'")
+    return bought.select(
+        "symbol", F.row_number().over(rows).cast("long").alias("position"), c("date").alias("entry_date"), c("close").alias("entry_close"),
+        c("sold.date").alias("exit_date"), c("sold.close").alias("exit_close"), (F.coalesce("sold.at", "last") - c("at")).alias("bars_held"),
+        prices.pct_change(c("sold.close") - c("close"), c("close")).alias("return_pct"))
+
+
+def turned_signals(before: DataFrame, after: DataFrame, revised: DataFrame) -> DataFrame:
+    """Signals of ``before`` that have another value, or no row, in ``after``.
+
+    Both are fact rows; of those that share a symbol and date the last counts.
+    ``own_revision`` tells whether ``revised`` has the very key, or only other
+    days of the symbol.
+    """
+    c, key = F.col, ["symbol", "date"]
+
+    def last(fact: DataFrame, name: str) -> DataFrame:
+        placed = fact.select(*key, F.struct(*SIGNALS).alias("signals"), F.row_number().over(by_symbol()).alias("at"))
+        return placed.groupBy(*key).agg(F.max_by("signals", "at").alias(name))
+
+    both = last(before, "old").join(last(after, "new"), key, "left").join(revised.select(*key).distinct().withColumn("own", F.lit(True)), key, "left")
+    each = F.array(*[F.struct(F.lit(s).alias("signal"), c("old")[s].alias("old_value"), c("new")[s].alias("new_value")) for s in SIGNALS])
+    rows = both.select(*key, F.explode(each).alias("s"), F.coalesce("own", F.lit(False)).alias("own_revision"))
+    return rows.select(*key, "s.*", "own_revision").filter("old_value is not null and not old_value <=> new_value")

@@ -95,17 +95,18 @@ def affected(bars: DataFrame, changed: DataFrame, reach: int = LONGEST - 1) -> D
     ``moved`` marks those whose own indicators can differ: the changed ones and
     the next ``reach`` of their symbol, as no frame is longer.  The others are
     what the frames of these look back on.  Windows over the result therefore
-    give ``moved`` rows the same values as windows over whole histories.  A
-    (symbol, date) may occur once.
+    give ``moved`` rows the same values as windows over whole histories.  Rows
+    that share a (symbol, date) are moved together.
     """
     c = F.col
-    dates = Window.partitionBy("symbol").orderBy("date")
+    dates = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = bars.join(changed.select("symbol", "date").distinct().withColumn("changed", F.lit(True)), ["symbol", "date"], "left")
     # Places count the bars that staging keeps, as only these have indicators.
     rows = rows.withColumn("place", F.count_if(staging.usable()).over(dates))
     last = F.last(F.when(c("changed"), c("place")), ignorenulls=True).over(dates)
     rows = rows.withColumn("moved", F.coalesce(c("place") - last <= reach, F.lit(False)))
-    following = F.min(F.when(c("moved"), c("place"))).over(dates.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rows = rows.withColumn("moved", F.max("moved").over(Window.partitionBy("symbol", "date")))
+    following = F.min(F.when(c("moved"), c("place"))).over(by_symbol().rowsBetween(Window.currentRow, Window.unboundedFollowing))
     return rows.withColumn("following", following).filter(c("following") - c("place") <= reach).select(*bars.columns, "moved")
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars import schema
@@ -195,6 +195,46 @@ def run_checks(layers: dict[str, DataFrame], checks: list[Check] = DECLARED, see
     return schema.conform(out.withColumn("passed", F.col("failing_rows") == 0), REPORT)
 
 
+def faults(layer: DataFrame, table: str, month: Column) -> DataFrame:
+    """Failures of the declared checks of a table, counted for each ``month``.
+
+    Rows (month, check, value, failing), ``check`` being the place in
+    ``DECLARED``.  Of a column with other than accepted values each such value
+    has a row of its own, as it may occur in several months but counts once.
+    Repeated values of a key are found within a month.
+    """
+    c = F.col
+    # Derived first: the check of a key regroups the rows.
+    rows, declared = layer.withColumn("month", month), [(i, ch) for i, ch in enumerate(DECLARED) if ch.table == table]
+    of = lambda *kinds: [(i, ch) for i, ch in declared if ch.kind in kinds]
+    cell = lambda i, value, failing: F.struct(F.lit(i).alias("check"), value.cast("string").alias("value"), failing.cast("long").alias("failing"))
+    plain = of(NOT_NULL, EXPRESSION, "rows")
+    sums = rows.groupBy("month").agg(*[_row_measure(ch).alias(f"m{i}") for i, ch in plain])
+    parts = [sums.select("month", F.explode(F.array(*[cell(i, F.lit(None), c(f"m{i}")) for i, _ in plain])).alias("f"))]
+    if accepted := of(ACCEPTED):
+        wrong = F.array(*[cell(i, F.when(~c(ch.column).isin(*ch.values), c(ch.column)), F.lit(1)) for i, ch in accepted])
+        parts.append(rows.select("month", F.explode(F.filter(wrong, lambda f: f["value"].isNotNull())).alias("f")).distinct())
+    for i, ch in of(UNIQUE):
+        repeated = rows.filter(c(ch.column).isNotNull()).groupBy("month", c(ch.column).alias("key")).count().filter("count > 1")
+        parts.append(repeated.groupBy("month").count().select("month", cell(i, F.lit(None), c("count")).alias("f")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select("month", "f.*").filter("failing > 0")
+
+
+def report_of(spark: SparkSession, found: list[DataFrame]) -> DataFrame:
+    """The report of all declared checks from stored ``faults``."""
+    declared = spark.createDataFrame([(i, ch.name, ch.table, ch.column) for i, ch in enumerate(DECLARED)], "check int, check_name string, table_name string, column_name string")
+    total = spark.createDataFrame([], "check int, value string, failing bigint")
+    for rows in found:
+        total = total.unionByName(rows.select("check", "value", "failing"))
+    once = total.groupBy("check", "value").agg(F.when(F.col("value").isNull(), F.sum("failing")).otherwise(1).alias("failing"))
+    joined = declared.join(once.groupBy("check").agg(F.sum("failing").alias("failing")), "check", "left")
+    failing = F.coalesce("failing", F.lit(0))
+    return schema.conform(joined.withColumns({"failing_rows": failing, "passed": failing == 0}), REPORT)
+
+
 def checks_of(kind: str) -> list[Check]:
     return [c for c in DECLARED if c.kind == kind]
 

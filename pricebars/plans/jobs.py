@@ -10,11 +10,13 @@ namespace per input family, and return what they committed.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars import schema
+from pricebars.check_history import CheckHistory
 from pricebars.functions import prices
 from pricebars.histories import StoredHistory
 from pricebars.operators import analytics
@@ -232,6 +234,16 @@ def dq_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.run_checks(built.layers(), seen=built.seen)
 
 
+def dq_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every check on the stored bars, and again after each day of revisions."""
+    wh, revs = _wh(spark, "check_history"), tables.read_revisions(spark, base)
+    checks = CheckHistory(spark, f"{wh.root}/{wh.namespace}/{uuid.uuid4().hex}")
+    checks.start(_raw(spark, base))
+    for run, day in enumerate(pipeline.distinct_days(revs, "revised_at"), 1):
+        checks.advance(run, revs.filter(prices.utc_date(F.col("revised_at")) == F.lit(day)), day)
+    return checks.rows()
+
+
 def _report_of(spark: SparkSession, base: str, kind: str) -> DataFrame:
     built = _built(spark, base)
     return quality.run_checks(built.layers(), quality.checks_of(kind), built.seen)
@@ -438,3 +450,16 @@ def stock_risk(spark: SparkSession, base: str) -> DataFrame:
     """Deepest fall and market sensitivity per symbol."""
     fct = _wh(spark, "risk").table(pipeline.FACT).replace_and_read(_fact(spark, base))
     return analytics.risk(fct, marts.daily_market(fct, RUN_TS))
+
+
+def rsi_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Positions that trading on the RSI signal would have taken."""
+    return analytics.rsi_positions(fact_ops.valid_only(_fact(spark, base)))
+
+
+def signals_revised(spark: SparkSession, base: str) -> DataFrame:
+    """Signals that bar revisions turned; only revised symbols are worked out."""
+    revs = tables.read_revisions(spark, base)
+    bars = _raw(spark, base).join(revs.select("symbol").distinct(), "symbol", "left_semi")
+    facts = lambda raw: fact_ops.fact_prices(ind_ops.with_indicators(staging.stage(raw)), RUN_TS)
+    return analytics.turned_signals(facts(bars), facts(revisions.upsert(bars, revs)), revs)
