@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from pricebars import schema
@@ -92,18 +92,20 @@ def load_counts(checked: DataFrame) -> DataFrame:
     )
 
 
-def require_loadable(checked: DataFrame) -> None:
-    """Refuse the whole load on a NULL symbol, a bad date, or no good record.
-
-    One aggregate pass over the records; nothing but three counts reaches the
-    driver.
-    """
-    c = F.col
-    row = checked.agg(
+def with_totals(checked: DataFrame) -> tuple[DataFrame, Observation]:
+    """``checked`` for writing, and the counts that ``require_loadable`` needs,
+    which are known once it is written."""
+    c, seen = F.col, Observation()
+    return checked.observe(
+        seen,
         F.count_if(c("symbol").isNull()).alias("no_symbol"),
         F.count_if(c("date_value").isNull()).alias("bad_date"),
         F.count_if(c("reason").isNull()).alias("good"),
-    ).first()
+    ), seen
+
+
+def require_loadable(row: dict[str, int]) -> None:
+    """Refuse the whole load on a NULL symbol, a bad date, or no good record."""
     if row["no_symbol"]:
         raise LoadError(f"{row['no_symbol']} feed records have no symbol")
     if row["bad_date"]:

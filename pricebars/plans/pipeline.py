@@ -31,7 +31,6 @@ DEFAULT_NAMESPACE = "main"
 
 RAW = "stock_price"
 REJECTS = "stock_price_rejects"
-JUDGED = "stock_price_judged"
 CHECKS = "check_report"
 INDICATORS = "int_stock_indicators"
 FACT = "fct_stock_price"
@@ -76,15 +75,18 @@ class Warehouse:
 def load_feed(wh: Warehouse, feed: DataFrame) -> DataFrame:
     """Type the feed, write its rejects, and replace the raw table.
 
-    Refuses the whole load (raw table unchanged) on a NULL symbol, a bad
-    date or when no record survives.  Returns the committed raw table.
+    Refuses the whole load (both tables unchanged) on a NULL symbol, a bad
+    date or when no record survives.  This is known once the good records are
+    written, before they become current, so each record is written once.
+    Returns the committed raw table.
     """
-    checked = wh.table(JUDGED).replace_and_read(ingest.judged(feed))
-    ingest.require_loadable(checked)
-    wh.table(REJECTS).replace(ingest.rejected(checked))
-    return wh.table(RAW).replace_and_read(
-        schema.conform(ingest.good_bars(checked), schema.RAW_BARS), sort_within=["symbol", "date"]
-    )
+    checked, seen = ingest.with_totals(ingest.judged(feed))
+
+    def accept() -> None:
+        ingest.require_loadable(seen.get)
+        wh.table(REJECTS).replace(ingest.rejected(ingest.judged(feed)))
+
+    return wh.table(RAW).replace_and_read(schema.conform(ingest.good_bars(checked), schema.RAW_BARS), ["symbol", "date"], accept)
 
 
 def replace_raw(wh: Warehouse, raw: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -191,14 +192,20 @@ class Table:
         """The current version, or ``empty`` when the table has none yet."""
         return empty if self.current_version() is None else self.read()
 
-    def replace(self, df: DataFrame, sort_within: list[str] | None = None) -> int:
+    def replace(self, df: DataFrame, sort_within: list[str] | None = None, accept: Callable[[], None] | None = None) -> int:
         """Write ``df`` as the next version and switch to it atomically.
 
-        Returns the committed version number.  When the write fails, the
-        partial folder of this attempt is removed and the previous version
-        stays current.
+        Returns the committed version number.  ``accept`` is called between
+        the write and the switch.  When it or the write fails, the folder of
+        this attempt is removed and the previous version stays current.
         """
         pending = write_pending(df.sortWithinPartitions(*sort_within) if sort_within else df, self.path)
+        try:
+            if accept is not None:
+                accept()
+        except Exception:
+            remove(self.spark, pending)
+            raise
         version = (self.current_version() or 0) + 1
         while not _move(self.spark, pending, self.version_path(version)):
             version += 1
@@ -246,6 +253,6 @@ class Table:
                 removed.append(version)
         return removed
 
-    def replace_and_read(self, df: DataFrame, sort_within: list[str] | None = None) -> DataFrame:
+    def replace_and_read(self, df: DataFrame, sort_within: list[str] | None = None, accept: Callable[[], None] | None = None) -> DataFrame:
         """``replace`` then read back exactly the version just committed."""
-        return self.read(self.replace(df, sort_within))
+        return self.read(self.replace(df, sort_within, accept))

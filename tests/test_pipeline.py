@@ -76,6 +76,8 @@ def test_refused_load_leaves_raw_table_unchanged(spark, wh):
         pipeline.load_feed(wh, bad_date)
     assert wh.table(pipeline.RAW).current_version() == before
     assert wh.table(pipeline.RAW).read().count() == 1
+    # Nothing else is left of the refused loads.
+    assert len(storage.list_names(spark, wh.table(pipeline.RAW).path)) == 1 and wh.table(pipeline.REJECTS).versions() == [1]
 
 
 def test_failed_replace_keeps_previous_version(spark, tmp_path):
