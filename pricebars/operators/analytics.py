@@ -69,6 +69,13 @@ def reconcile(stored: DataFrame, built: DataFrame) -> DataFrame:
         F.round(off, 2).cast(DEC2).alias("close_diff_pct"), "stored_volume", "trades_volume", (c("stored_volume") - c("trades_volume")).alias("volume_diff"))
 
 
+def known_before(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """For each (symbol, date) of ``days`` and ``bars`` the column ``bar`` of the
+    symbol's last earlier row of ``bars``; NULL if there is none."""
+    before = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    return days.join(bars, ["symbol", "date"], "full_outer").select("symbol", "date", F.last("bar", ignorenulls=True).over(before).alias("bar"))
+
+
 def with_last_indicators(trades: DataFrame, indicators: DataFrame) -> DataFrame:
     """Trades with the indicator values of their symbol's last earlier bar.
 
@@ -77,9 +84,7 @@ def with_last_indicators(trades: DataFrame, indicators: DataFrame) -> DataFrame:
     """
     dated = trades.withColumn("date", ticks.trade_date())
     bar = F.struct(F.col("date").alias("bar_date"), F.col("close").alias("prev_close"), "sma_14", "volatility_14", "rsi_14", "indicators_valid")
-    days = dated.select("symbol", "date").distinct().join(indicators.select("symbol", "date", bar.alias("bar")), ["symbol", "date"], "full_outer")
-    before = Window.partitionBy("symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("symbol", "date", F.last("bar", ignorenulls=True).over(before).alias("bar"))
+    days = known_before(dated.select("symbol", "date").distinct(), indicators.select("symbol", "date", bar.alias("bar")))
     return dated.join(days, ["symbol", "date"], "left").select("trade_id", "symbol", "ts", "price", "qty", "bar.*")
 
 

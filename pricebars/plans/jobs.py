@@ -19,7 +19,7 @@ from pricebars import schema
 from pricebars.check_history import CheckHistory
 from pricebars.functions import prices
 from pricebars.histories import StoredHistory
-from pricebars.operators import analytics
+from pricebars.operators import analytics, correlation
 from pricebars.operators import fact as fact_ops
 from pricebars.operators import forecast, history, ingest, marts, quality, revisions, staging, ticks
 from pricebars.operators import indicators as ind_ops
@@ -463,3 +463,9 @@ def signals_revised(spark: SparkSession, base: str) -> DataFrame:
     bars = _raw(spark, base).join(revs.select("symbol").distinct(), "symbol", "left_semi")
     facts = lambda raw: fact_ops.fact_prices(ind_ops.with_indicators(staging.stage(raw)), RUN_TS)
     return analytics.turned_signals(facts(bars), facts(revisions.upsert(bars, revs)), revs)
+
+
+def correlated_symbols(spark: SparkSession, base: str) -> DataFrame:
+    """The ten symbols whose daily returns move most like each one's."""
+    symbols = _raw(spark, base).select("symbol").distinct().count()
+    return correlation.correlated_peers(_fact(spark, base), groups=max(1, -(-symbols // correlation.GROUP_SYMBOLS)))

@@ -43,6 +43,19 @@ TICKS = [
     ("received_at", "timestamp"),
 ]
 
+# Trades that were higher or lower than all before them on their day.
+DAY_RECORDS = [("symbol", "string"), ("date", "date"), ("direction", "string"), ("ts", "timestamp"), ("trade_id", "bigint"), ("price", "double")]
+
+BREAKOUTS = [
+    ("symbol", "string"),
+    ("date", "date"),
+    ("direction", "string"),
+    ("trade_id", "bigint"),
+    ("ts", "timestamp"),
+    ("price", "double"),
+    ("level", PRICE),
+]
+
 STAGED = [
     ("symbol", "string"),
     ("date", "date"),
