@@ -12,10 +12,11 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.operators import revisions as rev_ops
-from pricebars.streaming import batches, feed, revisions, trades
+from pricebars.streaming import batches, feed, revisions, seen, trades
 
 UTC = dt.timezone.utc
 D1 = dt.datetime(2025, 3, 3, tzinfo=UTC)
@@ -108,6 +109,34 @@ def test_restart_resumes_without_loss_or_double_count(spark, tmp_path):
     assert job.trades().count() == 9
 
 
+def test_copies_of_forgotten_trades_are_recognised(spark, tmp_path, monkeypatch):
+    """The state forgets each batch at once, and days are gathered after two batches."""
+    monkeypatch.setattr(seen, "MOST_FOLDERS", 2)
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    for idx in [*FILES, [0, 8], [1, 1, 7]]:
+        land(spark, landing, [TRADES[i] for i in idx], schema.TICKS)
+        job = trades.TradeBars(spark, root, with_trades=True, remember=dt.timedelta(0))
+        query = job.start(batches.read_files(spark, landing, schema.TICKS, max_files_per_trigger=1))
+        batches.run_available(query, timeout_s=300)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+    assert {tuple(r) for r in job.bars().collect()} == brute_force_bars(TRADES)
+    assert sorted(r.trade_id for r in job.trades().collect()) == list(range(1, 10))
+    assert max(map(len, job.seen.table.folders().values())) <= 2
+
+
+def test_only_old_trades_are_looked_up(spark, tmp_path):
+    """A batch run again finds what it found before, and a recent trade is not compared."""
+    known = seen.SeenTrades(spark, str(tmp_path), dt.timedelta(days=1))
+    batch = spark.createDataFrame(TRADES, schema.struct_type(schema.TICKS)).withColumn("arrived", F.lit(at(D2, 2)))
+    ids = lambda rows: sorted(r.trade_id for r in rows.collect())
+    known.add(batch, 1)
+    known.add(batch, 1)
+    assert ids(known.unseen(batch, 1)) == list(range(1, 10))
+    assert ids(known.unseen(batch, 2)) == list(range(1, 10))
+    assert ids(known.unseen(batch.withColumn("arrived", F.lit(at(D2, 9.15))), 2)) == list(range(2, 10))
+    assert ids(known.unseen(batch.withColumn("arrived", F.lit(at(D2, 90))), 2)) == []
+
+
 def test_batch_run_again_changes_nothing(spark, tmp_path):
     job = trades.TradeBars(spark, str(tmp_path / "job"), with_trades=True, with_market=True)
     batch = spark.createDataFrame(TRADES, schema.struct_type(schema.TICKS))
