@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebars.llm.components import components
-from pricebars.llm.tables import stored
+from pricebars.llm.tables import large_side, stored
 
 MAX_BITS = 2
 SEED = 42
@@ -80,16 +80,16 @@ def links(prints: DataFrame, crowded: int = 64) -> DataFrame:
     steps = [F.lit(0).cast("long"), *(F.lit(sign << 4 * i).cast("long") for i in range(16) for sign in (1, -1))]
     near = prints.select("bits", F.explode(F.transform(F.array(*steps), lambda s: s + counts)).alias("point"))
     size = near.groupBy("point").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    shared = stored(near.join(size, "point"))
+    shared = stored(near.join(large_side(size), "point"))
     some = shared.filter(F.col("size") <= crowded)
     left, right = some.select("point", F.col("bits").alias("node")), some.select("point", F.col("bits").alias("other"))
     differ = F.bit_count(F.col("node").bitwiseXOR(F.col("other")))
-    pairs = left.join(right, "point").filter((F.col("node") > F.col("other")) & (differ <= MAX_BITS)).select("node", "other")
+    pairs = left.join(large_side(right), "point").filter((F.col("node") > F.col("other")) & (differ <= MAX_BITS)).select("node", "other")
     flips = F.array(F.lit(0).cast("long"), *(F.lit((1 << i) if i < 63 else -(1 << 63)).cast("long") for i in range(64)))
     listed = shared.filter(F.col("size") > crowded).select("bits").distinct()
     listed = listed.select("bits", F.explode(F.transform(flips, lambda f: f.bitwiseXOR(F.col("bits")))).alias("string"))
     first = listed.groupBy("string").agg(F.min("bits").alias("other"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    stars = listed.join(first, "string").filter("bits > other").select(F.col("bits").alias("node"), "other")
+    stars = listed.join(large_side(first), "string").filter("bits > other").select(F.col("bits").alias("node"), "other")
     return pairs.unionByName(stars).distinct()
 
 
@@ -105,9 +105,9 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = stored(fingerprints(docs, id_col, text_col, shingle))
     least = stored(marked.groupBy("bits").agg(F.min("id").alias("least")))
     group = components(links(least.select("bits"))).withColumnRenamed("node", "bits")
-    named = least.join(group, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    named = least.join(large_side(group), "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(named.join(smallest, "component").select("bits", "component_id"))
-    return marked.join(named, "bits").select(
+    named = stored(named.join(large_side(smallest), "component").select("bits", "component_id"))
+    return marked.join(large_side(named), "bits").select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
     )

@@ -56,11 +56,21 @@ def _release_all() -> None:
             where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(where, True)
 
 
+def large_side(df: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it is joined by a shuffle.
+
+    Spark guesses sizes from compressed files and does not count the rows that
+    ``explode`` adds.  Without the mark it can take such a side for a small one
+    and gather it in the driver.
+    """
+    return df.hint("merge")
+
+
 def small_side(df: DataFrame, max_rows: int = SMALL_ROWS, list_col: str | None = None) -> DataFrame:
     """Mark a stored table for a broadcast join if it has at most ``max_rows``
     rows; a larger one is left to a shuffle join.  With ``list_col`` the items of
     that column count as rows of their own, as lists have no bound."""
     if list_col is None:
-        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else large_side(df)
     total = df.agg(F.sum(1 + F.greatest(F.size(list_col), F.lit(0)).cast("long"))).first()[0] or 0
-    return F.broadcast(df) if total <= max_rows else df
+    return F.broadcast(df) if total <= max_rows else large_side(df)

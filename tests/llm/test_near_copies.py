@@ -88,3 +88,7 @@ def test_empty_table(spark):
 def test_a_long_chain_is_one_component(spark):
     chain = spark.range(1, 200).selectExpr("id as node", "id - 1 as other")
     assert {(r.node, r.component) for r in components(chain).collect()} == {(i, 0) for i in range(200)}
+
+
+def test_fingerprints_are_not_gathered_in_one_place(spark):
+    assert "Broadcast" not in near_copies.links(spark.range(3).selectExpr("id as bits"))._jdf.queryExecution().toString()
