@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import release, stored
+from pricebars.llm.tables import large_side, release, stored
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """One step over edges (node, other): ``larger`` picks which neighbours move."""
     around = edges.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("low"))
-    joined = edges.join(around, "node")
+    joined = edges.join(large_side(around), "node")
     if larger:
         moved = joined.filter("other > node").select(F.col("other").alias("node"), F.col("low").alias("other"))
     else:

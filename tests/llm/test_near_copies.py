@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from pricebars.llm import near_copies
-from pricebars.llm.components import components
+from pricebars.llm.components import _star, components
 
 
 def plain_fingerprint(text, k=3):
@@ -92,3 +92,9 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_fingerprints_are_not_gathered_in_one_place(spark):
     assert "Broadcast" not in near_copies.links(spark.range(3).selectExpr("id as bits"))._jdf.queryExecution().toString()
+
+
+def test_edges_are_not_gathered_in_one_place(spark):
+    # Half a round, as components() stores its rounds.
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "node long, other long")
+    assert "Broadcast" not in _star(edges, larger=True)._jdf.queryExecution().toString()
