@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.tables import release, stored
+from pricebars.llm.tables import large_side, release, stored
 
 #: Vectors in a shard and queries in a block, about.
 SHARD, QUERIES = 16_384, 2_048
@@ -162,7 +162,7 @@ def top_products(queries: DataFrame, items: DataFrame, k: int = 5, id_col: str =
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(query_ids, real.sum(axis=1))), pa.array(found[real]), pa.array(scores[real])], ["query_id", "id", "score"])
 
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(max(0, (shards.agg(F.max("shard")).first()[0] or 0))).cast("long")))
-    met = blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), every.alias("shard")).join(shards, "shard")
+    met = blocks.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), every.alias("shard")).join(large_side(shards), "shard")
     found = met.select("query_ids", "queries", "ids", "vectors").mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -66,3 +66,8 @@ def test_whole_numbers(spark):
     rows = [([0.5, -0.001],), ([float("nan")],), ([1.0, None],), ([float("-inf")],), (None,), ([],)]
     got = spark.createDataFrame(rows, "v array<float>").select(whole(F.col("v"))).collect()
     assert [r[0] for r in got] == [[128, -1], None, None, None, None, []]
+
+
+def test_queries_are_not_gathered_in_one_place(spark):
+    items = spark.createDataFrame([(i, [i, 1], "") for i in range(50)], ROWS)
+    assert "Broadcast" not in top_products(items, items)._jdf.queryExecution().toString()
