@@ -8,6 +8,8 @@ stays below 38 digits and no scale is lost before the final rounding.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +89,25 @@ def in_units(value: Column, digits: int) -> Column:
     return (value * F.lit(10**digits).cast("decimal(5,0)")).cast("bigint")
 
 
+def from_units(units: Column, digits: int) -> Column:
+    """The decimal that ``in_units`` made a whole number of, up to 18 digits before the point."""
+    wide = units.cast("decimal(20,0)") * F.lit(f"{10**-digits:.{digits}f}").cast(f"decimal({digits},{digits})")
+    return wide.cast(f"decimal(22,{digits})")
+
+
+def square_parts(units: Column) -> dict[str, Column]:
+    """Columns whose sums give the sum of the squares of ``units``, which lie
+    between 0 and 2^40.  Sums of over a million of them still fit a bigint."""
+    high, low = F.shiftright(units, 20), units.bitwiseAND(F.lit(2**20 - 1))
+    return {"square_high": high * high, "square_mixed": high * low, "square_low": low * low}
+
+
+def sum_of_squares(total: Callable[[str], Column]) -> Column:
+    """The exact sum of squares from the ``total`` of each of ``square_parts``."""
+    part = lambda name, weight: total(name).cast("decimal(19,0)") * F.lit(weight).cast("decimal(13,0)")
+    return (part("square_high", 2**40) + part("square_mixed", 2**21) + part("square_low", 1)).cast("decimal(38,0)")
+
+
 def square(units: Column) -> Column:
     """The exact square of a whole number."""
     wide = units.cast("decimal(18,0)")

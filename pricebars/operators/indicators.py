@@ -10,6 +10,10 @@ and a symbol's first rows see shorter frames.
 A symbol's work grows with its number of bars (one per trading day), not
 with the number of trades behind them, so the busiest symbol costs the same
 as any other.
+
+Every row adds up its whole frames.  Sums of prices are therefore taken over
+whole numbers of their last digit, which add much faster than wide decimals
+and are as exact.
 """
 
 from __future__ import annotations
@@ -36,9 +40,9 @@ def trailing(n: int) -> Window:
     return by_symbol().rowsBetween(-(n - 1), Window.currentRow)
 
 
-def _mean(col: str, n: int) -> Column:
+def _mean(units: str, n: int) -> Column:
     w = trailing(n)
-    return prices.exact_mean(F.sum(col).over(w), F.count(col).over(w), 2)
+    return prices.exact_mean(prices.from_units(F.sum(units).over(w), 4), F.count(units).over(w), 2)
 
 
 def with_changes(staged: DataFrame) -> DataFrame:
@@ -56,24 +60,30 @@ def with_indicators(staged: DataFrame) -> DataFrame:
     w14 = trailing(14)
     changes = with_changes(staged).withColumns(
         {
-            "gain": F.when(c("price_change") > 0, c("price_change")).otherwise(F.lit(0)),
-            "loss": F.when(c("price_change") < 0, -c("price_change")).otherwise(F.lit(0)),
+            "change_units": F.coalesce(prices.in_units(c("price_change"), 4), F.lit(0).cast("bigint")),
             "units": prices.in_units(c("close"), 4),
         }
+    ).withColumns(
+        {
+            "gain": F.greatest(c("change_units"), F.lit(0).cast("bigint")),
+            "loss": F.greatest(-c("change_units"), F.lit(0).cast("bigint")),
+            **prices.square_parts(c("units")),
+        }
     )
+    frame_sum = lambda column: F.sum(column).over(w14)
     rolled = changes.withColumns(
         {
             "pct_change": prices.pct_change(c("price_change"), c("prev_close")),
-            "sma_7": _mean("close", 7).cast(schema.DEC2),
-            "sma_14": _mean("close", 14).cast(schema.DEC2),
-            "sma_30": _mean("close", LONGEST).cast(schema.DEC2),
+            "sma_7": _mean("units", 7).cast(schema.DEC2),
+            "sma_14": _mean("units", 14).cast(schema.DEC2),
+            "sma_30": _mean("units", LONGEST).cast(schema.DEC2),
             "volume_sma_14": prices.whole_mean(F.sum("volume").over(w14), F.count("volume").over(w14)),
             "n_units": F.count("units").over(w14),
             "sum_units": F.sum("units").over(w14),
-            "sum_squares": F.sum(prices.square(c("units"))).over(w14),
+            "sum_squares": prices.sum_of_squares(frame_sum),
             "high_14": F.max("high").over(w14),
             "low_14": F.min("low").over(w14),
-            "rsi_14": prices.rsi(F.sum("gain").over(w14), F.sum("loss").over(w14)),
+            "rsi_14": prices.rsi(prices.from_units(frame_sum("gain"), 4), prices.from_units(frame_sum("loss"), 4)),
             "row_num": F.row_number().over(by_symbol()),
         }
     )

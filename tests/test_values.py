@@ -5,9 +5,12 @@ All bars and trades are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import random
+import re
 from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -121,6 +124,16 @@ def test_standard_deviations_round_ties_up(spark):
         assert (r.price_stddev, r.daily_return_stddev) == tuple(None if x is None else float(x) for x in want)
 
 
+def test_frames_add_whole_numbers(spark):
+    staged = staging.stage(spark.createDataFrame([], schema.struct_type(schema.RAW_BARS)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        ind_ops.with_indicators(staged).explain(True)
+    # The plan marks a bigint column by an L behind its number.
+    added = set(re.findall(r"sum\((\w+#\d+L?)\)", out.getvalue()))
+    assert added and all(column.endswith("L") for column in added)
+
+
 def test_fact_rows(built, histories):
     names = [c for c in histories["AAA"][0] if c in built.fact.columns]
     assert len(names) == 23
