@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.operators import revisions as rev_ops
+from pricebars.sessions import tasks_by_size
 from pricebars.streaming import batches, feed, revisions, seen, trades
 
 UTC = dt.timezone.utc
@@ -124,6 +125,23 @@ def test_copies_of_forgotten_trades_are_recognised(spark, tmp_path, monkeypatch)
     assert max(map(len, job.seen.table.folders().values())) <= 2
 
 
+def test_trade_ids_are_kept_in_a_table_not_in_state(spark, tmp_path, trade_files):
+    job = trades.TradeBars(spark, str(tmp_path / "job"))
+    query = job.start(batches.read_files(spark, trade_files, schema.TICKS, max_files_per_trigger=1))
+    batches.run_available(query, timeout_s=300)
+    assert query.lastProgress["stateOperators"] == []
+    assert sorted(r.trade_id for r in job.seen.table.read().collect()) == list(range(1, 10))
+
+
+def test_small_cached_rows_take_few_tasks(spark):
+    tasks = lambda: spark.range(100).groupBy(F.col("id") % 7).count().persist().rdd.getNumPartitions()
+    with tasks_by_size(spark):
+        assert tasks() == 1
+    spark.catalog.clearCache()
+    assert tasks() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.catalog.clearCache()
+
+
 def test_only_old_trades_are_looked_up(spark, tmp_path):
     """A batch run again finds what it found before, and a recent trade is not compared."""
     known = seen.SeenTrades(spark, str(tmp_path), dt.timedelta(days=1))
