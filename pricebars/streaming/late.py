@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pricebars import schema, storage
 from pricebars.operators import indicators as ind_ops
 from pricebars.parts import PartedTable, distinct_parts, month
+from pricebars.sessions import tasks_by_size
 from pricebars.streaming import batches
 from pricebars.streaming.trades import KEY, TradeBars, commit_indicators, finished_bars, merge_parts, partial_bars
 
@@ -35,8 +36,9 @@ class LateCorrection:
         version = self.job.bar_state.current_version()
         if version is None:
             return
-        self._correct_bars(version)
-        self._refresh_indicators(version)
+        with tasks_by_size(self.spark):
+            self._correct_bars(version)
+            self._refresh_indicators(version)
         for table in (self.bar_state, self.indicator_table):
             table.expire(batches.KEPT_VERSIONS)
 
