@@ -40,7 +40,8 @@ class ConflictError(RuntimeError):
 
 def month(date: Column) -> Column:
     """The part of a date: its month as yyyy-MM."""
-    return F.date_format(date, "yyyy-MM")
+    # Cut from the date's text: a formatted date costs many times as much for each row.
+    return F.substring_index(date.cast("date").cast("string"), "-", 2)
 
 
 def distinct_parts(rows: DataFrame, part: Column) -> list[str]:
