@@ -310,3 +310,21 @@ def test_daily_history_gives_a_day_cut_by_a_delivery_a_new_version(spark, tmp_pa
     utc = lambda t: t and t.astimezone(UTC)
     got = [(r.date.day, int(r.close), utc(r.valid_from), utc(r.valid_to)) for r in job.rows().orderBy("date", "valid_from").collect()]
     assert got == [(16, 113, times[0], None), (17, 114, times[0], times[1]), (17, 90, times[1], None)]
+
+
+def test_daily_history_is_compared_only_in_changed_months(spark, tmp_path, monkeypatch):
+    landing, compared = str(tmp_path / "landing"), []
+    job = trades.DailyHistory(spark, str(tmp_path / "job"))
+    advance = job.history.advance
+
+    def noted(source, run_ts, **among):
+        compared.append({r.date.month for r in source.select("date").distinct().collect()})
+        advance(source, run_ts, **among)
+
+    monkeypatch.setattr(job.history, "advance", noted)
+    rows = daily_trades("AAA", 0, range(80), lambda d: 100 + (d * 37) % 11)
+    for part, moment in ((rows[:70], at(D1, 24 * 70)), (rows[70:], at(D1, 24 * 80)), ([], at(D1, 24 * 81))):
+        land(spark, landing, part, schema.TICKS)
+        job.advance(batches.read_files(spark, landing, schema.TICKS), moment)
+    assert compared == [{3, 4, 5}, {5}]
+    assert job.rows().count() == 80 - 13 and job.rows().filter("valid_to is null").count() == 80 - 13
