@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.operators import revisions as rev_ops
-from pricebars.sessions import tasks_by_size
+from pricebars.sessions import side_by_side, tasks_by_size
 from pricebars.streaming import batches, feed, revisions, seen, trades
 
 UTC = dt.timezone.utc
@@ -133,6 +133,37 @@ def test_trade_ids_are_kept_in_a_table_not_in_state(spark, tmp_path, trade_files
     assert sorted(r.trade_id for r in job.seen.table.read().collect()) == list(range(1, 10))
 
 
+def test_a_batch_is_worked_out_once(spark, tmp_path):
+    """Every output of a micro-batch reads its trades from memory."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(qty):
+        read.add(1)
+        return qty
+
+    job = trades.TradeBars(spark, str(tmp_path), with_trades=True)
+    for batch_id, some in enumerate([TRADES[:5], TRADES[5:]]):
+        rows = spark.createDataFrame(some, schema.struct_type(schema.TICKS))
+        job.process_unseen(rows.withColumn("qty", counted("qty")), batch_id)
+    assert read.value == len(TRADES)
+    assert {tuple(r) for r in job.bars().collect()} == brute_force_bars(TRADES)
+
+
+def test_steps_side_by_side_all_end_before_a_failure_is_raised(spark):
+    ended = []
+
+    def fail():
+        raise ValueError("made up")
+
+    def slow():
+        ended.append(spark.range(10).count())
+
+    with pytest.raises(ValueError, match="made up"):
+        side_by_side(spark, fail, slow, slow)
+    assert ended == [10, 10]
+
+
 def test_small_cached_rows_take_few_tasks(spark):
     tasks = lambda: spark.range(100).groupBy(F.col("id") % 7).count().persist().rdd.getNumPartitions()
     with tasks_by_size(spark):
