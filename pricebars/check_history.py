@@ -6,13 +6,15 @@ in those months alone; the counts of all other months are taken over.  Counts
 of months add up, as no key of a checked table spans two months.  The summary
 is checked as a whole, from stored measures of each symbol and month.
 
-Every table is committed under the number of the run, so a run that stopped
+The bars are checked while their indicators are worked out, as neither needs the
+other.  Every table is committed under the number of the run, so a run that stopped
 halfway is finished by repeating it, and a finished one adds nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from pricebars.operators import fact as fact_ops
 from pricebars.operators import indicators as ind_ops
 from pricebars.operators import marts, quality, revisions, staging
 from pricebars.parts import PartedTable, distinct_parts, month
+from pricebars.sessions import side_by_side, tasks_by_size
 
 HISTORY = [("run", "bigint"), ("revised_on", "date"), *quality.REPORT, ("change", "bigint")]
 CHECK = ["check_name", "table_name", "column_name"]
@@ -48,10 +51,15 @@ class CheckHistory:
 
     def start(self, bars: DataFrame) -> None:
         """Run 0: take in ``bars`` and check all of them."""
-        self.bars.commit(schema.conform(bars, schema.RAW_BARS), version=1)
-        stored = self.bars.read(1)
-        self.indicators.commit(None if stored is None else ind_ops.with_indicators(staging.stage(stored)), version=1)
-        self._check(0, None, list(self.bars.folders(1)), list(self.indicators.folders(1)))
+
+        def write_indicators() -> list[str]:
+            stored = self.bars.read(1)
+            self.indicators.commit(None if stored is None else ind_ops.with_indicators(staging.stage(stored)), version=1)
+            return list(self.indicators.folders(1))
+
+        with tasks_by_size(self.spark):
+            self.bars.commit(schema.conform(bars, schema.RAW_BARS), version=1)
+            self._check(0, None, list(self.bars.folders(1)), write_indicators)
 
     def advance(self, run: int, revised: DataFrame, revised_on: dt.date) -> None:
         """Run 1, 2, ...: put ``revised`` bars, the latest of each key, in place
@@ -59,13 +67,8 @@ class CheckHistory:
         version = run + 1
         if self.reports.latest_at_most(version) == version:
             return
-        keys = revisions.latest_revisions(revised).select(*revisions.KEY).persist()
-        try:
-            bar_months = distinct_parts(keys, _month())
-            old = self.bars.read_before(version, bar_months.__contains__)
-            if old is None:
-                old = self.spark.createDataFrame([], schema.struct_type(schema.RAW_BARS))
-            self.bars.commit(revisions.upsert(old, revised), bar_months, version)
+
+        def write_indicators() -> list[str]:
             own = self.bars.read(version).join(keys.select("symbol").distinct(), "symbol", "left_semi")
             around = ind_ops.affected(own, keys).persist()
             try:
@@ -74,20 +77,30 @@ class CheckHistory:
                 fresh = ind_ops.with_indicators(staging.stage(around.drop("moved"))).join(moved, revisions.KEY, "left_semi")
                 old = self.indicators.read_before(version, months.__contains__)
                 self.indicators.commit(fresh if old is None else old.join(moved, revisions.KEY, "left_anti").unionByName(fresh), months, version)
+                return months
             finally:
                 around.unpersist()
-        finally:
-            keys.unpersist()
-        self._check(run, revised_on, bar_months, months)
 
-    def _check(self, run: int, revised_on: dt.date | None, bar_months: list[str], months: list[str]) -> None:
-        """Count failures in the changed months and store the report of the run."""
-        version = run + 1
-        bars = self.bars.read(version, bar_months.__contains__)
-        found = None
+        with tasks_by_size(self.spark):
+            keys = revisions.latest_revisions(revised).select(*revisions.KEY).persist()
+            try:
+                bar_months = distinct_parts(keys, _month())
+                old = self.bars.read_before(version, bar_months.__contains__)
+                if old is None:
+                    old = self.spark.createDataFrame([], schema.struct_type(schema.RAW_BARS))
+                self.bars.commit(revisions.upsert(old, revised), bar_months, version)
+                self._check(run, revised_on, bar_months, write_indicators)
+            finally:
+                keys.unpersist()
+
+    def _check_bars(self, months: list[str], version: int) -> None:
+        bars, found = self.bars.read(version, months.__contains__), None
         if bars is not None:
             found = quality.faults(bars, "stock_price", _month()).unionByName(quality.faults(staging.stage(bars), "stg_stock_price", _month()))
-        self.bar_faults.commit(found, bar_months, version)
+        self.bar_faults.commit(found, months, version)
+
+    def _check_indicators(self, months: list[str], version: int) -> None:
+        """Check the indicators and what is built on them, and measure each symbol."""
         rows, found, measures = self.indicators.read(version, months.__contains__), None, None
         if rows is not None:
             facts = fact_ops.fact_prices(rows)
@@ -96,8 +109,21 @@ class CheckHistory:
                 own = quality.faults(layer, table, _month())
                 found = own if found is None else found.unionByName(own)
             measures = marts.summary_measures(facts, "symbol", _month().alias("month"))
-        self.indicator_faults.commit(found, months, version)
-        self.measures.commit(measures, months, version)
+        side_by_side(
+            self.spark,
+            lambda: self.indicator_faults.commit(found, months, version),
+            lambda: self.measures.commit(measures, months, version),
+        )
+
+    def _check(self, run: int, revised_on: dt.date | None, bar_months: list[str], write_indicators: Callable[[], list[str]]) -> None:
+        """Count failures in the changed months and store the report of the run.
+        ``write_indicators`` returns the months in which it changed any."""
+        version = run + 1
+        side_by_side(
+            self.spark,
+            lambda: self._check_bars(bar_months, version),
+            lambda: self._check_indicators(write_indicators(), version),
+        )
         stored = [self.bar_faults.read(version), self.indicator_faults.read(version)]
         if (parts := self.measures.read(version)) is not None:
             stored.append(quality.faults(marts.summary_figures(marts.combined_measures(parts)), "agg_stock_summary", F.lit("all")))

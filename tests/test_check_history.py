@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 from decimal import Decimal
 
 from comparison import assert_same_rows
@@ -74,3 +75,18 @@ def test_checks_of_an_empty_table(spark, tmp_path):
     checks = CheckHistory(spark, str(tmp_path))
     checks.start(spark.createDataFrame([], schema.struct_type(schema.RAW_BARS)))
     assert [(r.failing_rows, r.passed, r.change) for r in checks.rows().collect()] == [(0, True, None)] * 47
+
+
+def test_bars_are_checked_while_indicators_are_worked_out(spark, tmp_path, monkeypatch):
+    checks, worked_out = CheckHistory(spark, str(tmp_path)), indicators.with_indicators
+
+    def after_the_bars(staged):
+        until = time.monotonic() + 60
+        while checks.bar_faults.current_version() is None:
+            assert time.monotonic() < until, "the check of the bars waits for their indicators"
+            time.sleep(0.1)
+        return worked_out(staged)
+
+    monkeypatch.setattr(indicators, "with_indicators", after_the_bars)
+    checks.start(spark.createDataFrame(faulty_bars(random.Random(5)), schema.struct_type(schema.RAW_BARS)))
+    assert checks.rows().count() == 47
