dq_history: count all row checks of a table in one pass

Symptom: After each day of revisions dq_history read the changed months of the bars three times and those of the indicators seven times.
Evidence: At scale 0.1, 150,000 of about 215,000 rows that a run read went to separate passes for missing values, other than accepted values and keys of each table.
Fix: Rows are grouped by month and by wrong values, so one pass counts both kinds of check; indicators and fact rows share it, and the small summary tables have their key checked in it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3828 -> 2283 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.15 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 11971 -> 7210 s, shuffle 32.24 -> 32.22 GB, spill 0.00 -> 0.00 GB, read 27.24 -> 24.97 GB, longest task 74 -> 60 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 3866 -> 2089 s, shuffle 3.44 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.55 -> 4.15 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -104,10 +104,9 @@ class CheckHistory:
         rows, found, measures = self.indicators.read(version, months.__contains__), None, None
         if rows is not None:
             facts = fact_ops.fact_prices(rows)
-            layers = {"int_stock_indicators": rows, "fct_stock_price": facts, "agg_daily_market": marts.daily_market(facts)}
-            for table, layer in layers.items():
-                own = quality.faults(layer, table, _month())
-                found = own if found is None else found.unionByName(own)
+            # A fact row is an indicator row with more columns, so one pass checks both.
+            found = quality.faults(facts, "fct_stock_price", _month(), "int_stock_indicators")
+            found = found.unionByName(quality.faults(marts.daily_market(facts), "agg_daily_market", _month()))
             measures = marts.summary_measures(facts, "symbol", _month().alias("month"))
         side_by_side(
             self.spark,

@@ -35,6 +35,10 @@ UNIQUE = "unique"
 ACCEPTED = "accepted_values"
 EXPRESSION = "expression_is_true"
 
+#: Tables with one row for each symbol or date and one key: they have so few rows
+#: that the check of the key can carry the counts of all others along.
+MARTS = ("agg_stock_summary", "agg_daily_market")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -195,31 +199,32 @@ def run_checks(layers: dict[str, DataFrame], checks: list[Check] = DECLARED, see
     return schema.conform(out.withColumn("passed", F.col("failing_rows") == 0), REPORT)
 
 
-def faults(layer: DataFrame, table: str, month: Column) -> DataFrame:
+def faults(layer: DataFrame, table: str, month: Column, *more: str) -> DataFrame:
     """Failures of the declared checks of a table, counted for each ``month``.
 
-    Rows (month, check, value, failing), ``check`` being the place in
-    ``DECLARED``.  Of a column with other than accepted values each such value
-    has a row of its own, as it may occur in several months but counts once.
-    Repeated values of a key are found within a month.
+    ``more`` names other tables whose checked columns ``layer`` has in the same
+    rows.  Rows (month, check, value, failing), ``check`` being the place in
+    ``DECLARED``; those of a check without a value add up.  Of a column with other
+    than accepted values each such value has rows of its own, as it may occur in
+    several months but counts once.  Repeated values of a key are found within a month.
     """
     c = F.col
     # Derived first: the check of a key regroups the rows.
-    rows, declared = layer.withColumn("month", month), [(i, ch) for i, ch in enumerate(DECLARED) if ch.table == table]
+    rows, declared = layer.withColumn("month", month), [(i, ch) for i, ch in enumerate(DECLARED) if ch.table in (table, *more)]
     of = lambda *kinds: [(i, ch) for i, ch in declared if ch.kind in kinds]
     cell = lambda i, value, failing: F.struct(F.lit(i).alias("check"), value.cast("string").alias("value"), failing.cast("long").alias("failing"))
-    plain = of(NOT_NULL, EXPRESSION, "rows")
-    sums = rows.groupBy("month").agg(*[_row_measure(ch).alias(f"m{i}") for i, ch in plain])
-    parts = [sums.select("month", F.explode(F.array(*[cell(i, F.lit(None), c(f"m{i}")) for i, _ in plain])).alias("f"))]
-    if accepted := of(ACCEPTED):
-        wrong = F.array(*[cell(i, F.when(~c(ch.column).isin(*ch.values), c(ch.column)), F.lit(1)) for i, ch in accepted])
-        parts.append(rows.select("month", F.explode(F.filter(wrong, lambda f: f["value"].isNotNull())).alias("f")).distinct())
-    for i, ch in of(UNIQUE):
+    plain, accepted, unique = of(NOT_NULL, EXPRESSION, "rows"), of(ACCEPTED), of(UNIQUE)
+    # Only other than accepted values make groups of their own, so one pass serves all checks of rows.
+    groups = [F.when(~c(ch.column).isin(*ch.values), c(ch.column)).alias(f"m{i}") for i, ch in accepted]
+    cells = [cell(i, F.lit(None), c(f"m{i}")) for i, _ in plain] + [cell(i, c(f"m{i}"), c(f"m{i}").isNotNull()) for i, _ in accepted]
+    if table in MARTS:
+        groups += [c(ch.column).alias(f"m{i}") for i, ch in unique]
+        cells += [cell(i, F.lit(None), c(f"m{i}").isNotNull() & (c("n") > 1)) for i, _ in unique]
+    counts = rows.groupBy("month", *groups).agg(F.count(F.lit(1)).alias("n"), *[_row_measure(ch).alias(f"m{i}") for i, ch in plain])
+    out = counts.select("month", F.explode(F.array(*cells)).alias("f"))
+    for i, ch in unique if table not in MARTS else []:
         repeated = rows.filter(c(ch.column).isNotNull()).groupBy("month", c(ch.column).alias("key")).count().filter("count > 1")
-        parts.append(repeated.groupBy("month").count().select("month", cell(i, F.lit(None), c("count")).alias("f")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        out = out.unionByName(repeated.groupBy("month").count().select("month", cell(i, F.lit(None), c("count")).alias("f")))
     return out.select("month", "f.*").filter("failing > 0")
 
 

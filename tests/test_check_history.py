@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricebars import schema
 from pricebars.check_history import CHECK, CheckHistory
-from pricebars.operators import indicators, quality, revisions, staging
+from pricebars.operators import indicators, marts, quality, revisions, staging
 from pricebars.plans import models
 
 START = dt.date(2025, 1, 1)
@@ -71,6 +71,36 @@ def test_other_than_accepted_values_count_once_over_months(spark):
     assert report.filter("table_name = 'stg_stock_price' and column_name = 'price_direction'").first().failing_rows == 2
 
 
+def test_wrong_values_and_missing_ones_are_counted_in_one_pass(spark, tmp_path):
+    bars = spark.createDataFrame([bar for bar in faulty_bars(random.Random(6)) if bar[0] and bar[1]], schema.struct_type(schema.RAW_BARS))
+    odd = F.when(F.dayofmonth("date") < 9, F.concat(F.lit("ODD "), "symbol")).when(F.dayofmonth("date") > 20, F.col("volume_signal"))
+    models.build(bars).fact.withColumns({"volume_signal": odd, "open": F.when(F.dayofmonth("date") > 5, F.col("open"))}).write.parquet(f"{tmp_path}/fact")
+    fact = spark.read.parquet(f"{tmp_path}/fact")
+    month = F.month("date").cast("string")
+    found = {
+        "fct_stock_price": quality.faults(fact, "fct_stock_price", month, "int_stock_indicators"),
+        "agg_daily_market": quality.faults(marts.daily_market(fact), "agg_daily_market", month),
+        "agg_stock_summary": quality.faults(marts.stock_summary(fact.unionByName(fact)).withColumn("first_date", F.lit(None).cast("date")), "agg_stock_summary", F.lit("all")),
+    }
+    scans = {table: rows._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") for table, rows in found.items()}
+    # The keys of single bars are told apart in a pass of their own.
+    assert scans == {"fct_stock_price": 2, "agg_daily_market": 1, "agg_stock_summary": 2}
+    got = {tuple(r[c] for c in CHECK): r.failing_rows for r in quality.report_of(spark, list(found.values())).collect()}
+    layers = {"int_stock_indicators": fact, "fct_stock_price": fact, "agg_daily_market": marts.daily_market(fact)}
+    wanted = {tuple(r[c] for c in CHECK): r.failing_rows for r in quality.run_checks(layers, [ch for ch in quality.DECLARED if ch.table in layers]).collect()}
+    assert {k: got[k] for k in wanted} == wanted
+    assert wanted["accepted_values", "fct_stock_price", "volume_signal"] == 3 and wanted["not_null", "fct_stock_price", "open"] > 0 < wanted["unique", "fct_stock_price", "stock_price_key"]
+    assert got["not_null", "agg_stock_summary", "first_date"] == 3
+
+
+def test_repeated_keys_of_small_tables_are_found(spark):
+    dates = [START, START, START, START + dt.timedelta(days=1), None, None]
+    market = spark.createDataFrame([(d, 1) for d in dates], "date date, symbol_count long").withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    report = quality.report_of(spark, [quality.faults(market, "agg_daily_market", F.coalesce(F.month("date").cast("string"), F.lit("none")))])
+    failing = {(r.check_name, r.column_name): r.failing_rows for r in report.filter("table_name = 'agg_daily_market'").collect()}
+    assert failing == {("unique", "date"): 1, ("not_null", "date"): 2, ("not_null", "symbol_count"): 0, ("not_null", "loaded_at"): 6}
+
+
 def test_checks_of_an_empty_table(spark, tmp_path):
     checks = CheckHistory(spark, str(tmp_path))
     checks.start(spark.createDataFrame([], schema.struct_type(schema.RAW_BARS)))
