@@ -98,9 +98,9 @@ def with_indicators(staged: DataFrame) -> DataFrame:
     return schema.conform(out, schema.INDICATORS)
 
 
-def affected(bars: DataFrame, changed: DataFrame, reach: int = LONGEST - 1) -> DataFrame:
+def affected(bars: DataFrame, changed: DataFrame | None, reach: int = LONGEST - 1) -> DataFrame:
     """The bars that indicators must be worked out from after ``changed`` keys
-    (symbol, date) got a new or another bar.
+    (symbol, date) got a new or another bar; None stands for the keys of all ``bars``.
 
     ``moved`` marks those whose own indicators can differ: the changed ones and
     the next ``reach`` of their symbol, as no frame is longer.  The others are
@@ -109,6 +109,8 @@ def affected(bars: DataFrame, changed: DataFrame, reach: int = LONGEST - 1) -> D
     that share a (symbol, date) are moved together.
     """
     c = F.col
+    if changed is None:
+        return bars.withColumn("moved", c("symbol").isNotNull() & c("date").isNotNull())
     dates = by_symbol().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = bars.join(changed.select("symbol", "date").distinct().withColumn("changed", F.lit(True)), ["symbol", "date"], "left")
     # Places count the bars that staging keeps, as only these have indicators.

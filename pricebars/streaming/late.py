@@ -74,10 +74,11 @@ class LateCorrection:
         if not other:
             self.indicator_table.commit(None, version=version)
             return
-        changed = self.bar_state.read(version, other.__contains__)
-        known = None if before is None else self.bar_state.read(before, other.__contains__)
-        changed = (changed if known is None else changed.exceptAll(known)).select(*KEY)
-        state = self.bar_state.read(version).join(changed.select("symbol").distinct(), "symbol", "left_semi")
+        state, changed = self.bar_state.read(version), None
+        if before is not None:
+            changed, known = self.bar_state.read(version, other.__contains__), self.bar_state.read(before, other.__contains__)
+            changed = (changed if known is None else changed.exceptAll(known)).select(*KEY)
+            state = state.join(changed.select("symbol").distinct(), "symbol", "left_semi")
         around = ind_ops.affected(schema.conform(finished_bars(state), schema.RAW_BARS), changed).persist()
         try:
             moved = around.filter("moved").select(*KEY)

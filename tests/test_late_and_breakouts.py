@@ -107,3 +107,27 @@ def test_a_stop_between_bars_and_indicators_is_made_good(spark, tmp_path, made_t
     nightly.apply()
     want = indicators.with_indicators(staging.stage(schema.conform(ticks.daily_bars(frame(spark, made_trades)), schema.RAW_BARS)))
     assert_same_rows(nightly.indicators().collect(), want.collect())
+
+
+def test_the_first_correction_reads_the_corrected_bars_once(spark, tmp_path, made_trades, monkeypatch):
+    job, scans, affected = trades.TradeBars(spark, str(tmp_path)), [], indicators.affected
+
+    def counted(bars, changed):
+        out = affected(bars, changed)
+        scans.append(out._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet"))
+        return out
+
+    monkeypatch.setattr(indicators, "affected", counted)
+    job.process(frame(spark, made_trades), 0)
+    late.LateCorrection(job).apply()
+    assert scans == [1]
+
+
+def test_all_bars_move_as_if_each_had_changed(spark):
+    day = dt.date(2025, 1, 1)
+    keys = [("AAA", day), ("AAA", day), ("AAA", day + dt.timedelta(days=1)), (None, day), ("BBB", None), ("BBB", day)]
+    bars = spark.createDataFrame([(s, d, None, None if i == 2 else i + 1, None, None, i) for i, (s, d) in enumerate(keys)],
+                                 "symbol string, date date, open int, close int, high int, low int, volume int")
+    moved = lambda changed: indicators.affected(bars, changed).filter("moved").collect()
+    assert_same_rows(moved(None), moved(bars))
+    assert len(moved(None)) == 4
