@@ -24,14 +24,16 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricebars import storage
 
 MANIFEST = re.compile(r"m(\d{8})\.json")
 PART = "part"
 
-#: Manifests and part folders that this process wrote and has not removed.
-_written: set[str] = set()
+#: Manifests and part folders that this process wrote and has not removed.  With the
+#: folders go their columns, which Spark would otherwise start a job to look up.
+_written: dict[str, StructType | None] = {}
 
 
 class ConflictError(RuntimeError):
@@ -81,7 +83,10 @@ class PartedTable:
         """The rows of all parts that ``parts`` accepts, in the current or a given
         version; None when these hold no rows."""
         paths = [f"{self.path}/{folder}" for part, folders in self.folders(version).items() if parts(part) for folder in folders]
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        columns = next(filter(None, map(_written.get, paths)), None)
+        return (self.spark.read.schema(columns) if columns else self.spark.read).parquet(*paths)
 
     def read_before(self, version: int, parts: Callable[[str], bool] = lambda part: True) -> DataFrame | None:
         """``read`` of the newest version below ``version``."""
@@ -111,7 +116,8 @@ class PartedTable:
         pending = f"{self.path}/_tmp-{uuid.uuid4().hex}"
         storage.write_marker(self.spark, pending, json.dumps(made, sort_keys=True))
         if storage.commit_folder(self.spark, pending, self._manifest_path(target)):
-            _written.update([self._manifest_path(target), *(f"{self.path}/{folder}/{PART}={part}" for part in written)])
+            _written[self._manifest_path(target)] = None
+            _written.update((f"{self.path}/{folder}/{PART}={part}", rows.schema) for part in written)
             return True
         storage.remove(self.spark, f"{self.path}/{folder}")
         if version is None:
@@ -140,9 +146,9 @@ class PartedTable:
         named = {v: {f for folders in self.folders(v).values() for f in folders} for v in versions} if old else {}
         for version in old:
             storage.remove(self.spark, self._manifest_path(version))
-            _written.discard(self._manifest_path(version))
+            _written.pop(self._manifest_path(version), None)
             for folder in named.pop(version).difference(*named.values()):
                 if (path := f"{self.path}/{folder}") in _written:
                     storage.remove(self.spark, path)
-                    _written.discard(path)
+                    _written.pop(path, None)
         return old

@@ -48,6 +48,22 @@ def test_a_numbered_version_is_committed_once(spark, table):
     assert not [n for n in storage.list_names(spark, table.path) if n.startswith("_tmp-")]
 
 
+def test_columns_of_own_folders_are_known_without_a_job(spark, table, monkeypatch):
+    rows = spark.createDataFrame([(day(1), 1), (None, 2)], ROWS).select("date", F.struct("value", F.lit("x").alias("text")).alias("pair"), F.lit(1).cast("decimal(9,2)").alias("amount"))
+    table.part = lambda: F.coalesce(parts.month(F.col("date")), F.lit("none"))
+    table.commit(rows)
+    spark.sparkContext.setJobGroup("opened", "a table is opened")
+    try:
+        known = table.read()
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("opened")
+        monkeypatch.setattr(parts, "_written", {})  # as in a process that did not write them
+        found = table.read()
+        assert spark.sparkContext.statusTracker().getJobIdsForGroup("opened")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert known.schema == found.schema and sorted(map(str, known.collect())) == sorted(map(str, found.collect()))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.commit(spark.createDataFrame([(day(1), 1)], ROWS))
     before = storage.list_names(spark, table.path)
