@@ -13,7 +13,7 @@ import pytest
 from comparison import assert_same_rows
 
 from pricebars import schema
-from pricebars.operators import indicators, staging, ticks
+from pricebars.operators import fact, indicators, marts, staging, ticks
 from pricebars.streaming import late, trades
 
 UTC = dt.timezone.utc
@@ -109,8 +109,8 @@ def test_a_stop_between_bars_and_indicators_is_made_good(spark, tmp_path, made_t
     assert_same_rows(nightly.indicators().collect(), want.collect())
 
 
-def test_the_first_correction_reads_the_corrected_bars_once(spark, tmp_path, made_trades, monkeypatch):
-    job, scans, affected = trades.TradeBars(spark, str(tmp_path)), [], indicators.affected
+def test_all_bars_are_read_once_when_all_are_new(spark, tmp_path, made_trades, monkeypatch):
+    scans, affected = [], indicators.affected
 
     def counted(bars, changed):
         out = affected(bars, changed)
@@ -118,9 +118,17 @@ def test_the_first_correction_reads_the_corrected_bars_once(spark, tmp_path, mad
         return out
 
     monkeypatch.setattr(indicators, "affected", counted)
+    job = trades.TradeBars(spark, str(tmp_path), with_indicators=True)
     job.process(frame(spark, made_trades), 0)
     late.LateCorrection(job).apply()
-    assert scans == [1]
+    assert scans == [1, 1]
+    monkeypatch.undo()
+    # A table that is switched on later starts with the bars of all batches.
+    later = trades.TradeBars(spark, str(tmp_path), with_summary=True)
+    later.process(frame(spark, []), 1)
+    facts = fact.fact_prices(indicators.with_indicators(staging.stage(schema.conform(job.bars(), schema.RAW_BARS))))
+    assert_same_rows(later.summary().collect(), marts.stock_summary(facts).collect())
+    assert later.summary().count() == 2
 
 
 def test_all_bars_move_as_if_each_had_changed(spark):
